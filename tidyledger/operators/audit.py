@@ -80,6 +80,6 @@ def classify_action(action: Column) -> Column:
     """
     a = F.lower(action)
     return (F.when(a.rlike(r"drop|remove|dedup|duplicate"), F.lit("removal"))
-            .when(a.rlike(r"clip|winsor|outlier|sentinel|out of range|impossible"), F.lit("outlier"))
-            .when(a.rlike(r"impute|fill|median|mode|placeholder|unknown"), F.lit("imputation"))
+            .when(a.rlike(r"clip|winsor|outlier|sentinel|out of range|implausible"), F.lit("outlier"))
+            .when(a.rlike(r"imput|fill|median|most frequent|placeholder|labelled"), F.lit("imputation"))
             .otherwise(F.lit("transformation")))

@@ -108,7 +108,7 @@ def feedback_audit(raw: DataFrame, stage: DataFrame, clean: DataFrame) -> AuditL
             "one form counted twice would bias the NPS", c("raw_rows") - c("stage_rows"))
     log.add("cleaning", "product_rating", "out of range 1-5 or null rating imputed with the median",
             "values such as 45 or 99 are capture errors", c("rating_flagged"))
-    log.add("cleaning", "customer_age", "ages above 100 to null, impute with the median",
+    log.add("cleaning", "customer_age", "implausible ages above 100 to null, impute with the median",
             "an age of 195 is not plausible", c("age_flagged"))
     log.add("cleaning", "recommends", f"map to Si, No or Talvez; anything else labelled {L.NO_ANSWER}",
             "a missing answer is itself a finding", c("recommends_null"))
