@@ -57,9 +57,10 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     return lines.join(enc, "file_name").select("file_name", "line_no", "has_header", text.alias("line"))
 
 
-def _field(i: int) -> Column:
-    raw = F.regexp_replace(F.get(F.col("_fields"), i), '"', "")
-    return F.when(raw.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(raw)
+def _clean_field(raw: Column) -> Column:
+    """Drop double quotes; a null token becomes null."""
+    unquoted = F.regexp_replace(raw, '"', "")
+    return F.when(unquoted.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(unquoted)
 
 
 def parse_lines(lines: DataFrame) -> Ingested:
@@ -70,9 +71,9 @@ def parse_lines(lines: DataFrame) -> Ingested:
     field does not parse.  Text fields are kept verbatim, sentinels included.
     """
     data = decoded_lines(lines).filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    split = data.withColumn("_fields", F.split(F.col("line"), FIELD_SPLIT, -1))
-    fields = split.select("file_name", "line_no", "line", "has_header",
-                          F.size("_fields").alias("_n"), *[_field(i).alias(c) for i, c in enumerate(HEADER)])
+    split = data.withColumn("_fields", F.transform(F.split(F.col("line"), FIELD_SPLIT, -1), _clean_field))
+    fields = split.select("file_name", "line_no", "line", "has_header", F.size("_fields").alias("_n"),
+                          *[F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(HEADER)])
     checks = [(~F.col("has_header"), "missing_header"), (F.col("_n") != len(HEADER), "field_count")]
     checks += [(F.col(c).isNotNull() & ~F.col(c).rlike(INTEGER), f"bad_{c}") for c in INTEGER_FIELDS]
     checks += [(F.col(c).isNotNull() & ~F.col(c).rlike(NUMBER), f"bad_{c}") for c in NUMBER_FIELDS]
