@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.plans import feedback_analysis as FA
+from tidyledger.plans import master as master_plan
 from tidyledger.plans import inventory_analysis as IA
 from tidyledger.plans import quality as Q
 from tidyledger.plans import questions as B
@@ -62,24 +63,55 @@ def build_master(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_landing_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed rows of the raw sales CSV lines; written with their quarantine, overwriting."""
     cat = _cat(spark, source_dir)
-    parsed = parse_lines(cat.feed("landing_lines"))
+    parsed = parse_lines(cat.feed("landing_lines"), cat.store)
     cat.store.write("landing/quarantine", parsed.quarantine)
     return cat.store.write("landing/sales", parsed.rows)
 
 
+def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CSV lines that were not loaded, with file, line and reason."""
+    cat = _cat(spark, source_dir)
+    if not cat.store.exists("landing/quarantine"):
+        ingest_landing_csv(spark, source_dir)
+    return cat.store.read("landing/quarantine")
+
+
+def feedback_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean feedback rolled up to one row per sale, as joined into the master."""
+    return master_plan.feedback_per_sale(curate_feedback(spark, source_dir))
+
+
+def preview_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows by key of each clean table and the master, as JSON text."""
+    cat = _cat(spark, source_dir)
+    tables = {**_clean(cat), "master": cat.master().master}
+    keys = {"sales": "txn_id", "inventory": "sku", "feedback": "feedback_id", "master": "txn_id"}
+    out = None
+    for name, df in tables.items():
+        part = df.orderBy(keys[name]).limit(n).select(
+            F.lit(name).alias("dataset"), F.col(keys[name]).alias("key"),
+            F.to_json(F.struct(*df.columns)).alias("row"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def export_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean tables, master, audit logs and health comparisons as CSV and read
+    each back with its schema; one row per dataset says whether they are identical."""
     cat = _cat(spark, source_dir)
-    curated = _curated(cat)
-    datasets = {n: c.clean for n, c in curated.items()}
+    datasets = dict(_clean(cat))
     datasets["master"] = cat.master().master
-    for n, c in curated.items():
-        datasets[f"{n}_log"] = c.log
-    scorecard = Q.quality_scorecard(curated)
-    for n in curated:
-        datasets[f"{n}_health"] = scorecard.filter(F.col("dataset") == n)
+    for n in Q.DATASETS:
+        datasets[f"{n}_log"] = cat.log(n)
+    for n in Q.DATASETS:
+        datasets[f"{n}_health"] = _scorecard(cat).filter(F.col("dataset") == n)
     return csv_io.export_and_verify(spark, datasets, cat.store.path("csv"))
 
 
+def _scorecard(cat: Catalog) -> DataFrame:
+    return Q.stack({n: cat.comparison(n) for n in Q.DATASETS}).select("dataset", "metric", "before", "after", "delta")
+
+
 # --- data quality ----------------------------------------------------------------
 
 def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,11 +157,12 @@ def health_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.quality_scorecard(_curated(_cat(spark, source_dir)))
+    return _scorecard(_cat(spark, source_dir))
 
 
 def audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.audit_trail(_curated(_cat(spark, source_dir)))
+    cat = _cat(spark, source_dir)
+    return Q.classified_logs({n: cat.log(n) for n in Q.DATASETS})
 
 
 def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tidyledger.functions.numeric import round_half_up
 from tidyledger.functions.stats import quantiles
 from tidyledger.functions.text import norm_key
+from tidyledger.operators.quantiles import exact_quantiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -110,31 +111,29 @@ def outlier_profile(df: DataFrame, columns: list[str] | None = None, exclude: tu
     """Per numeric column: p25, p75, fences at 1.5 IQR, values strictly outside and their
     share of non-null values (rounded half up).  All-null and zero-IQR columns get no row.
 
-    Exact quartiles by default; ``accuracy`` switches to approximate quartiles while the
-    outliers are still counted exactly against the returned fences."""
+    The columns are unpivoted into (column_name, value) so that one set of jobs serves
+    any number of columns.  Quartiles are exact (bounded-memory operator) by default;
+    ``accuracy`` switches to approximate quartiles, and outliers are still counted
+    exactly against the fences that follow from the returned quartiles."""
     cols = [c for c in numeric_columns(df, columns) if c not in exclude]
     if not cols:
         return df.sparkSession.createDataFrame([], OUTLIER_SCHEMA)
-    q = df.agg(*[quantiles(c, [0.25, 0.75], accuracy).alias(f"_q{i}") for i, c in enumerate(cols)])
-    fences = q.select(*[x for i in range(len(cols)) for x in (
-        F.col(f"_q{i}")[0].alias(f"_p25_{i}"), F.col(f"_q{i}")[1].alias(f"_p75_{i}"))])
-    joined = df.select(*cols).crossJoin(F.broadcast(fences))
-    exprs = []
-    for i, c in enumerate(cols):
-        p25, p75 = F.col(f"_p25_{i}"), F.col(f"_p75_{i}")
-        lo, hi = p25 - 1.5 * (p75 - p25), p75 + 1.5 * (p75 - p25)
-        v = F.col(c).cast("double")
-        exprs += [F.first(p25).alias(f"_p25_{i}"), F.first(p75).alias(f"_p75_{i}"),
-                  F.count(v).alias(f"_nn{i}"), F.count_if((v < lo) | (v > hi)).alias(f"_out{i}")]
-    counts = joined.agg(*exprs)
-    rows = F.array(*[F.struct(
-        F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-        F.col(f"_p25_{i}").alias("p25"), F.col(f"_p75_{i}").alias("p75"),
-        F.col(f"_nn{i}").alias("_nn"), F.col(f"_out{i}").alias("outliers")) for i, c in enumerate(cols)])
-    out = counts.select(F.inline(rows)).filter((F.col("_nn") > 0) & (F.col("p75") != F.col("p25")))
+    long = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+            .unpivot([], cols, "column_name", "value").filter(F.col("value").isNotNull()))
+    if accuracy is None:
+        q = exact_quantiles(long, "value", [0.25, 0.75], ["column_name"])
+    else:
+        q = long.groupBy("column_name").agg(quantiles("value", [0.25, 0.75], accuracy).alias("q"))
+    fences = q.select("column_name", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75"))
+    counted = long.join(F.broadcast(fences), "column_name").groupBy("column_name", "p25", "p75").agg(
+        F.count(F.lit(1)).alias("_nn"),
+        F.count_if((F.col("value") < F.col("p25") - 1.5 * (F.col("p75") - F.col("p25")))
+                   | (F.col("value") > F.col("p75") + 1.5 * (F.col("p75") - F.col("p25")))).alias("outliers"))
+    out = counted.filter(F.col("p75") != F.col("p25"))
     iqr = F.col("p75") - F.col("p25")
+    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name")).cast("int")
     return out.select(
-        "position", "column_name", "p25", "p75",
+        (order - 1).alias("position"), "column_name", "p25", "p75",
         (F.col("p25") - 1.5 * iqr).alias("lower_fence"), (F.col("p75") + 1.5 * iqr).alias("upper_fence"),
         "outliers", round_half_up(F.col("outliers") * 100.0 / F.col("_nn")).alias("outlier_pct"))
 

@@ -50,8 +50,30 @@ class Catalog:
                                 self.feedback(rebuild).clean, self.store)
         return self._get("master", rebuild, build)
 
+    def log(self, dataset: str) -> DataFrame:
+        """The audit log of one curation job, computed once and stored."""
+        return self._stored(f"log/{dataset}", lambda: self._curated(dataset).log)
+
+    def comparison(self, dataset: str) -> DataFrame:
+        """Health before and after cleaning for one dataset, computed once and stored."""
+        return self._stored(f"health/{dataset}", lambda: self._curated(dataset).comparison)
+
+    def master_log(self) -> DataFrame:
+        return self._stored("log/master", lambda: self.master().log)
+
+    def _curated(self, dataset: str) -> Curated:
+        return {"sales": self.sales, "inventory": self.inventory, "feedback": self.feedback}[dataset]()
+
+    def _stored(self, name: str, compute) -> DataFrame:
+        key = f"stored:{name}"
+        if key not in self._built:
+            self._built[key] = self.store.write(name, compute())
+        return self._built[key]
+
     def _get(self, name: str, rebuild: bool, build):
         if rebuild or name not in self._built:
+            if rebuild:
+                self._built = {k: v for k, v in self._built.items() if not k.startswith("stored:")}
             self._built[name] = build()
         return self._built[name]
 

@@ -12,6 +12,7 @@ from tidyledger.functions.numeric import rate
 from tidyledger.functions.stats import median
 from tidyledger.operators.audit import AuditLog
 from tidyledger.operators.impute import attach
+from tidyledger.operators.quantiles import exact_median
 from tidyledger.operators.joins import assert_same_count, checked_left_join
 from tidyledger.plans import labels as L
 from tidyledger.plans.store import TableStore
@@ -81,8 +82,11 @@ def margin_basis(joined: DataFrame) -> DataFrame:
 
 def derive_master(joined: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Margins (orphan costs estimated from the median margin), revenue at risk and the
-    category ticket rate."""
-    m = margin_basis(joined).agg(median("margin_pct", accuracy).alias("_median_margin"))
+    category ticket rate.  Margin percents are ratios whose distinct values grow with
+    the data, so their exact median uses the bounded-memory quantile operator."""
+    basis = margin_basis(joined)
+    m = (exact_median(basis, "margin_pct", name="_median_margin") if accuracy is None
+         else basis.agg(median("margin_pct", accuracy).alias("_median_margin")))
     ticket = joined.filter(F.col("category").isNotNull()).groupBy("category").agg(
         rate(F.col("ticket_open")).alias("category_ticket_rate"))
     cost = F.coalesce(F.col("_known_cost"), F.col("unit_price") * (1 - F.col("_median_margin") / 100))

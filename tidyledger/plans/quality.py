@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.functions.numeric import count_true, ratio
-from tidyledger.functions.stats import quantiles
+from tidyledger.operators.quantiles import exact_quantiles
 from tidyledger.operators.audit import classify_action
 from tidyledger.operators.profile import (
     consistency_profile,
@@ -33,6 +33,11 @@ def health_specs(label_map: DataFrame) -> dict:
             "feedback": FB.feedback_health_spec(label_map)}
 
 
+def stack(frames: dict[str, DataFrame]) -> DataFrame:
+    """Frames with the same columns stacked under a leading ``dataset`` label."""
+    return _union(frames)
+
+
 def _union(frames: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in frames.items():
@@ -96,25 +101,34 @@ def quality_scorecard(curated: dict[str, Curated]) -> DataFrame:
 
 
 def audit_trail(curated: dict[str, Curated]) -> DataFrame:
+    return classified_logs({n: c.log for n, c in curated.items()})
+
+
+def classified_logs(logs: dict[str, DataFrame]) -> DataFrame:
     """The cleaning logs of the three jobs stacked under a dataset label, each step
     classed as removal, outlier or imputation (else transformation)."""
-    return _union({n: c.log for n, c in curated.items()}).withColumn("class", classify_action(F.col("action")))
+    return _union(logs).withColumn("class", classify_action(F.col("action")))
 
 
 def describe(df: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max of every numeric
-    column, from one aggregate."""
+    column: moments from one aggregate, exact quartiles from the unpivoted columns."""
     cols = numeric_columns(df)
     agg = df.agg(*[x for i, c in enumerate(cols) for x in (
         F.count(c).alias(f"_n{i}"), F.avg(F.col(c).cast("double")).alias(f"_m{i}"),
         F.stddev_samp(F.col(c).cast("double")).alias(f"_s{i}"), F.min(F.col(c).cast("double")).alias(f"_lo{i}"),
-        quantiles(c, [0.25, 0.5, 0.75]).alias(f"_q{i}"), F.max(F.col(c).cast("double")).alias(f"_hi{i}"))])
+        F.max(F.col(c).cast("double")).alias(f"_hi{i}"))])
     rows = F.array(*[F.struct(
         F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
         F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("stddev"), F.col(f"_lo{i}").alias("min"),
-        F.col(f"_q{i}")[0].alias("p25"), F.col(f"_q{i}")[1].alias("p50"), F.col(f"_q{i}")[2].alias("p75"),
         F.col(f"_hi{i}").alias("max")) for i, c in enumerate(cols)])
-    return agg.select(F.inline(rows)).drop("position")
+    moments = agg.select(F.inline(rows))
+    long = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+            .unpivot([], cols, "column_name", "value").filter(F.col("value").isNotNull()))
+    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"])
+    return moments.join(F.broadcast(q), "column_name", "left").orderBy("position").select(
+        "column_name", "count", "mean", "stddev", "min", F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
 def describe_tables(clean: dict[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.numeric import count_true, ratio
 from tidyledger.functions.stats import median
+from tidyledger.operators.quantiles import exact_median
 from tidyledger.operators.rank import flag_first, ranked
 from tidyledger.plans import labels as L
 
@@ -41,8 +42,10 @@ def revenue_by_channel(sales: DataFrame) -> DataFrame:
     """Gross revenue, median shipping share and revenue share per channel, marking the
     top earner and the costliest shipper (ties to the smallest channel name)."""
     agg = sales.filter(F.col("channel").isNotNull()).groupBy("channel").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("gross_revenue").alias("gross_revenue"),
-        median("shipping_pct").alias("median_shipping_pct"))
+        F.count(F.lit(1)).alias("sales"), F.sum("gross_revenue").alias("gross_revenue"))
+    # shipping shares are ratios: exact median in bounded memory
+    med = exact_median(sales, "shipping_pct", ["channel"], name="median_shipping_pct")
+    agg = agg.join(med, "channel", "left")
     total = agg.agg(F.sum("gross_revenue").alias("_total"))
     out = agg.crossJoin(F.broadcast(total)).withColumn(
         "revenue_share", ratio(F.col("gross_revenue"), F.col("_total")))

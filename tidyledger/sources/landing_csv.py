@@ -39,6 +39,15 @@ class Ingested:
     quarantine: DataFrame
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores (one
+    large row group, say) before per-line parsing; well-split inputs pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def file_encodings(lines: DataFrame) -> DataFrame:
     """Per file: UTF-8 when every line is valid UTF-8 (else Latin-1), and whether
     line 1 is the expected header.  One row per file, combined on the map side."""
@@ -63,15 +72,19 @@ def _clean_field(raw: Column) -> Column:
     return F.when(unquoted.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(unquoted)
 
 
-def parse_lines(lines: DataFrame) -> Ingested:
+def parse_lines(lines: DataFrame, store=None) -> Ingested:
     """Typed rows for well-formed data lines, and quarantined lines with a reason.
 
+    With a ``store`` the parsed lines are written once and both outputs read them.
     Blank lines are skipped.  A line is quarantined when its file lacks the header,
     when its field count differs from the header's, or when an integer or numeric
     field does not parse.  Text fields are kept verbatim, sentinels included.
     """
-    data = decoded_lines(lines).filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    split = data.withColumn("_fields", F.transform(F.split(F.col("line"), FIELD_SPLIT, -1), _clean_field))
+    data = decoded_lines(spread(lines)).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    # The fields come out of a generator, so later filters on them cannot be rewritten
+    # into copies of the split expression: each line is split exactly once.
+    parsed = F.struct(F.transform(F.split(F.col("line"), FIELD_SPLIT, -1), _clean_field).alias("_fields"))
+    split = data.select("file_name", "line_no", "line", "has_header", F.inline(F.array(parsed)))
     fields = split.select("file_name", "line_no", "line", "has_header", F.size("_fields").alias("_n"),
                           *[F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(HEADER)])
     checks = [(~F.col("has_header"), "missing_header"), (F.col("_n") != len(HEADER), "field_count")]
@@ -86,10 +99,12 @@ def parse_lines(lines: DataFrame) -> Ingested:
     for c in INTEGER_FIELDS + NUMBER_FIELDS:
         overflow = overflow | (F.col(c).isNotNull() & typed[c].isNull())
     reason = reason.when(overflow, F.lit("out_of_range"))
-    checked = fields.withColumn("_reason", reason)
-    rows = checked.filter(F.col("_reason").isNull()).select(
+    checked = fields.withColumn("_reason", reason).select(
         *[(typed[f.name] if f.name in typed else F.col(f.name)).cast(f.dataType).alias(f.name)
-          for f in SALES_FEED.fields], "file_name", "line_no")
+          for f in SALES_FEED.fields], "file_name", "line_no", "line", "_reason")
+    if store is not None:
+        checked = store.write("landing/parsed", checked)
+    rows = checked.filter(F.col("_reason").isNull()).select(*HEADER, "file_name", "line_no")
     quarantine = checked.filter(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", F.col("_reason").alias("reason"), "line")
     return Ingested(rows, quarantine)
