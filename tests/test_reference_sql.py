@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import same_rows
 from tidyledger import jobs
-from tidyledger.plans.reference_sql import REPORTS, reference_sql
+from tidyledger.plans.reference_sql import all_reference_sql, reference_sql
 
 FEEDS = ["txn_feed", "stock_feed", "feedback_feed", "label_map"]
 
@@ -27,7 +27,7 @@ def folder(request, data_root):
     return path
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("name", sorted(all_reference_sql()))
 def test_report_matches_reference_sql(spark, folder, name):
     ours = getattr(jobs, name)(spark, folder)
     rel = _duck(folder).sql(reference_sql(name))

@@ -430,8 +430,312 @@ SELECT txn_id, coalesce(channel, '(Sin dato)') AS channel, coalesce(city, '(Sin
 }
 
 
+# --- profiles of the raw feeds ------------------------------------------------------
+# (dataset, feed table, key, data columns, string columns, numeric columns left out of
+# the outlier profile, synonym domain per string column)
+FEED_PROFILES = [
+    ("sales", "txn_feed", "txn_id",
+     ["txn_id", "sku", "sale_date", "quantity", "unit_price", "shipping_cost", "delivery_days",
+      "ship_status", "city", "channel"],
+     ["txn_id", "sku", "sale_date", "ship_status", "city", "channel"], [], {"city": "city"}),
+    ("inventory", "stock_feed", "sku",
+     ["sku", "category", "stock", "unit_cost", "reorder_point", "lead_time", "warehouse", "last_review"],
+     ["sku", "category", "lead_time", "warehouse", "last_review"], [],
+     {"category": "category", "warehouse": "warehouse"}),
+    ("feedback", "feedback_feed", "feedback_id",
+     ["feedback_id", "txn_id", "product_rating", "logistics_rating", "nps", "customer_age", "recommends",
+      "ticket_open", "comment_text"],
+     ["feedback_id", "txn_id", "recommends", "ticket_open", "comment_text"], ["nps"], {}),
+]
+
+
+def _round2(x: str) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38,12)), 2) AS DOUBLE)"
+
+
+def _numeric(cols, strings):
+    return [c for c in cols if c not in strings]
+
+
+def _null_sql(ds, table, cols):
+    return " UNION ALL ".join(
+        f"SELECT '{ds}' AS dataset, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"{_round2(f'100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*)')} AS null_pct FROM {table}"
+        for c in cols)
+
+
+def _dup_sql(ds, table, key, cols):
+    distinct = f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {table}))"
+    keys = f"(SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table}))"
+    return (f"SELECT '{ds}' AS dataset, count(*) AS rows, count(*) - {distinct} AS duplicate_rows, "
+            f"count(*) - {keys} AS duplicate_keys, "
+            f"100.0 * greatest(count(*) - {distinct}, count(*) - {keys}) / count(*) AS duplicate_pct FROM {table}")
+
+
+def _consistency_sql(ds, table, strings, synonyms):
+    parts = []
+    for c in strings:
+        if c in synonyms:
+            norm = f"coalesce(syn.canonical, {key(c)})"
+            join = (f" LEFT JOIN (SELECT variant, canonical FROM label_map WHERE domain = '{synonyms[c]}' "
+                    f"AND canonical IS NOT NULL) syn ON syn.variant = {key(c)}")
+        else:
+            norm, join = key(c), ""
+        parts.append(
+            f"SELECT '{ds}' AS dataset, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, "
+            f"count(DISTINCT CASE WHEN {c} IS NOT NULL THEN {norm} END) AS normalised_values FROM {table}{join}")
+    body = " UNION ALL ".join(parts)
+    return (f"SELECT dataset, column_name, distinct_values, normalised_values, "
+            f"distinct_values - normalised_values AS collapsed, "
+            f"{_round2('100.0 * (distinct_values - normalised_values) / distinct_values')} AS inconsistency_pct "
+            f"FROM ({body}) WHERE distinct_values > 0")
+
+
+def _outlier_sql(ds, table, numerics):
+    parts = []
+    for c in numerics:
+        lo, hi = "q.p25 - 1.5 * (q.p75 - q.p25)", "q.p75 + 1.5 * (q.p75 - q.p25)"
+        parts.append(
+            f"SELECT '{ds}' AS dataset, '{c}' AS column_name, q.p25, q.p75, "
+            f"(SELECT count(*) FROM {table} WHERE {c} < {lo} OR {c} > {hi}) AS outliers, "
+            f"(SELECT count({c}) FROM {table}) AS nn "
+            f"FROM (SELECT quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.75) AS p75 FROM {table}) q")
+    body = " UNION ALL ".join(parts)
+    return (f"SELECT dataset, column_name, p25, p75, p25 - 1.5 * (p75 - p25) AS lower_fence, "
+            f"p75 + 1.5 * (p75 - p25) AS upper_fence, outliers, {_round2('100.0 * outliers / nn')} AS outlier_pct "
+            f"FROM ({body}) WHERE nn > 0 AND p75 <> p25")
+
+
+SALES_RULES_BODY = f"""
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE quantity < 0) AS negative_quantity,
+  count(*) FILTER (WHERE unit_price <= 0) AS nonpositive_price,
+  count(*) FILTER (WHERE shipping_cost < 0) AS negative_shipping,
+  count(*) FILTER (WHERE delivery_days < 0) AS negative_days,
+  count(*) FILTER (WHERE delivery_days >= 999) AS sentinel_days,
+  count(*) FILTER (WHERE ci.variant IS NOT NULL) AS channel_as_city,
+  count(DISTINCT t.city) AS distinct_cities,
+  count(*) FILTER (WHERE quantity < 0 OR unit_price <= 0 OR shipping_cost < 0 OR delivery_days < 0
+                     OR delivery_days >= 999 OR ci.variant IS NOT NULL) AS rows_breaking,
+  100.0 * count(*) FILTER (WHERE quantity < 0 OR unit_price <= 0 OR shipping_cost < 0 OR delivery_days < 0
+                     OR delivery_days >= 999 OR ci.variant IS NOT NULL) / count(*) AS pct_breaking
+FROM txn_feed t
+LEFT JOIN (SELECT variant FROM label_map WHERE domain = 'city_invalid') ci ON ci.variant = {key('t.city')}"""
+
+INVENTORY_RULES_BODY = f"""
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE stock < 0) AS negative_stock,
+  count(*) FILTER (WHERE unit_cost <= 0) AS nonpositive_cost,
+  count(*) FILTER (WHERE unit_cost >= 850000) AS extreme_cost,
+  count(*) FILTER (WHERE {trim('category')} = '???') AS invalid_category,
+  count(*) FILTER (WHERE stock < 0 OR unit_cost <= 0 OR unit_cost >= 850000 OR {trim('category')} = '???')
+    AS rows_breaking,
+  100.0 * count(*) FILTER (WHERE stock < 0 OR unit_cost <= 0 OR unit_cost >= 850000
+                             OR {trim('category')} = '???') / count(*) AS pct_breaking
+FROM stock_feed"""
+
+_RATING_BAD = ("(NOT coalesce(product_rating BETWEEN 1 AND 5, false) "
+               "OR NOT coalesce(logistics_rating BETWEEN 1 AND 5, false))")
+FEEDBACK_RULES_BODY = f"""
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE {_RATING_BAD}) AS rating_out_of_range,
+  count(*) FILTER (WHERE customer_age > 100) AS age_over_100,
+  count(*) FILTER (WHERE {_RATING_BAD} OR customer_age > 100) AS rows_breaking,
+  100.0 * count(*) FILTER (WHERE {_RATING_BAD} OR customer_age > 100) / count(*) AS pct_breaking
+FROM feedback_feed"""
+
+RULE_BODIES = {"sales": SALES_RULES_BODY, "inventory": INVENTORY_RULES_BODY, "feedback": FEEDBACK_RULES_BODY}
+
+
+def _health_sql():
+    parts = []
+    for ds, table, key_col, cols, strings, excluded, synonyms in FEED_PROFILES:
+        numerics = [c for c in _numeric(cols, strings) if c not in excluded]
+        parts.append(f"""
+SELECT '{ds}' AS dataset, d.rows,
+  100 - (SELECT avg(null_pct) FROM ({_null_sql(ds, table, cols)})) AS c,
+  greatest(0, 100 - 2 * d.duplicate_pct) AS u,
+  100 - coalesce((SELECT avg(inconsistency_pct) FROM ({_consistency_sql(ds, table, strings, synonyms)})), 0) AS k,
+  greatest(0, 100 - 0.4 * coalesce((SELECT avg(outlier_pct) FROM ({_outlier_sql(ds, table, numerics)})), 0)
+              - 1.8 * (SELECT pct_breaking FROM ({RULE_BODIES[ds]}))) AS v,
+  {len(cols)} AS columns
+FROM ({_dup_sql(ds, table, key_col, cols)}) d""")
+    body = " UNION ALL ".join(parts)
+    h = "(0.40 * c + 0.25 * u + 0.20 * k + 0.15 * v)"
+    return f"""
+SELECT dataset, {_round2(h)} AS health_score, {_round2('c')} AS completeness, {_round2('u')} AS uniqueness,
+  {_round2('k')} AS consistency, {_round2('v')} AS validity, CAST(rows AS BIGINT) AS rows,
+  CAST(columns AS BIGINT) AS columns,
+  CASE WHEN {h} >= 90 THEN 'Excelente' WHEN {h} >= 80 THEN 'Muy Bueno' WHEN {h} >= 70 THEN 'Bueno'
+       WHEN {h} >= 60 THEN 'Aceptable' ELSE 'Requiere Mejora' END AS grade
+FROM ({body})"""
+
+
+PROFILE_REPORTS = {
+    "null_profile": " UNION ALL ".join(_null_sql(ds, t, cols) for ds, t, _, cols, *_ in FEED_PROFILES),
+    "duplicate_profile": " UNION ALL ".join(_dup_sql(ds, t, k, cols) for ds, t, k, cols, *_ in FEED_PROFILES),
+    "consistency_profile": " UNION ALL ".join(
+        _consistency_sql(ds, t, strings, syn) for ds, t, _, _, strings, _, syn in FEED_PROFILES),
+    "outlier_profile": " UNION ALL ".join(
+        _outlier_sql(ds, t, [c for c in _numeric(cols, strings) if c not in ex])
+        for ds, t, _, cols, strings, ex, _ in FEED_PROFILES),
+    "sales_rules": SALES_RULES_BODY,
+    "inventory_rules": INVENTORY_RULES_BODY,
+    "feedback_rules": FEEDBACK_RULES_BODY,
+    "health_score": _health_sql(),
+}
+
+# --- summaries of the clean tables --------------------------------------------------
+CLEAN_NUMERIC = {
+    "sales": ["sale_year", "quantity", "unit_price", "shipping_cost", "delivery_days", "gross_revenue",
+              "net_revenue", "shipping_pct", "sla_gap", "sale_age_days"],
+    "inventory": ["stock", "unit_cost", "reorder_point", "lead_time_days", "review_age_days", "stock_value",
+                  "reorder_ratio"],
+    "feedback": ["product_rating", "logistics_rating", "nps", "customer_age", "mean_rating"],
+}
+CLEAN_FLAGS = {
+    "sales": ["quantity_imputed", "shipping_cost_imputed", "delivery_days_imputed", "city_invalid", "reliable"],
+    "inventory": ["stock_imputed", "unit_cost_clipped", "lead_time_imputed", "category_imputed", "reliable"],
+    "feedback": ["product_rating_imputed", "customer_age_imputed", "reliable"],
+}
+CLEAN_WIDTH = {"sales": 24, "inventory": 18, "feedback": 14, "master": 32}
+
+DESCRIBE_BODY = " UNION ALL ".join(
+    f"SELECT '{ds}' AS dataset, '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, "
+    f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM {ds}"
+    for ds, cols in CLEAN_NUMERIC.items() for c in cols)
+
+FLAGS_BODY = " UNION ALL ".join(
+    f"SELECT '{ds}' AS dataset, '{f}' AS flag, count(*) FILTER (WHERE {f}) AS flagged, "
+    f"count(*) FILTER (WHERE {f}) / count(*) AS rate FROM {ds}"
+    for ds, flags in CLEAN_FLAGS.items() for f in flags)
+
+OVERVIEW_BODY = " UNION ALL ".join(
+    f"SELECT '{ds}' AS dataset, count(*) AS rows, CAST({w} AS INTEGER) AS n_columns, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {ds})) AS duplicate_rows FROM {ds}"
+    for ds, w in CLEAN_WIDTH.items())
+
+ZONES = """
+z AS (SELECT city || ' · ' || warehouse AS zone, delivery_days AS x, nps AS y FROM master
+      WHERE has_feedback AND delivery_days IS NOT NULL AND nps IS NOT NULL
+        AND city IS NOT NULL AND warehouse IS NOT NULL),
+zs AS (SELECT zone, count(*) AS n, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
+              regr_avgx(y, x) AS ax, regr_avgy(y, x) AS ay, count(DISTINCT x) AS dx FROM z GROUP BY zone),
+zr AS (SELECT zone, n, sxy / sqrt(sxx * syy) AS r, sxy / sxx AS slope, ay - sxy / sxx * ax AS intercept,
+              row_number() OVER (ORDER BY sxy / sqrt(sxx * syy), zone) AS rank
+       FROM zs WHERE n >= 8 AND dx > 1 AND sxx > 0 AND syy > 0)"""
+
+QUADRANT = """
+qc AS (SELECT category, count(*) AS sales, avg(reorder_ratio) AS mean_reorder_ratio, avg(nps) AS mean_nps,
+              avg(margin_pct) AS mean_margin_pct FROM master
+       WHERE NOT is_orphan AND category IS NOT NULL GROUP BY category),
+qm AS (SELECT median(mean_reorder_ratio) AS rm, median(mean_nps) AS nm FROM qc),
+quadrant AS (SELECT qc.*, coalesce(qc.mean_reorder_ratio >= qm.rm AND qc.mean_nps < qm.nm, false) AS paradox
+             FROM qc, qm)"""
+
+WAREHOUSES = """
+wr AS (SELECT warehouse, avg(review_age_days) AS mean_review_age_days,
+              count(*) FILTER (WHERE has_feedback AND ticket_open) / nullif(count(*) FILTER (WHERE has_feedback), 0)
+                AS ticket_rate
+       FROM master WHERE warehouse IS NOT NULL GROUP BY warehouse),
+stalest AS (SELECT warehouse FROM wr WHERE mean_review_age_days IS NOT NULL AND ticket_rate IS NOT NULL
+            ORDER BY mean_review_age_days DESC, ticket_rate DESC, warehouse LIMIT 1)"""
+
+REPORTS.update({
+    "stream_sales_upsert": ("sales", """
+SELECT txn_id, sku, sale_date, quantity, unit_price, shipping_cost, delivery_days, ship_status, city, channel,
+  file_name, line_no, CAST(arrived_at AS TIMESTAMP) AS arrived_at FROM sales_first"""),
+    "stream_monthly_revenue": ("sales", """
+SELECT sale_month, sum(gross_revenue) AS gross_revenue, count(*) AS sales
+FROM sales WHERE sale_month IS NOT NULL GROUP BY sale_month"""),
+    "feedback_per_sale": ("master", """
+SELECT txn_id, product_rating, logistics_rating, mean_rating AS _mean_rating, nps, ticket_open, recommends,
+  nps_segment FROM fb_sale"""),
+    "rating_nps_correlation": ("feedback", """
+WITH b AS (SELECT nps_segment, CAST(logistics_rating AS DOUBLE) AS x, nps AS y FROM feedback
+           WHERE logistics_rating >= 1 AND nps IS NOT NULL),
+s AS (SELECT 'all' AS scope, count(*) AS n, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
+             regr_avgx(y, x) AS ax, regr_avgy(y, x) AS ay FROM b
+      UNION ALL
+      SELECT nps_segment, count(*), regr_sxy(y, x), regr_sxx(y, x), regr_syy(y, x), regr_avgx(y, x), regr_avgy(y, x)
+      FROM b GROUP BY nps_segment),
+r AS (SELECT scope, n, CASE WHEN sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r,
+             CASE WHEN sxx > 0 THEN sxy / sxx END AS slope, CASE WHEN sxx > 0 THEN ay - sxy / sxx * ax END AS intercept
+      FROM s)
+SELECT scope, n, r, slope, intercept,
+  CASE WHEN scope <> 'all' OR r IS NULL THEN NULL WHEN abs(r) >= 0.5 THEN 'fuerte' WHEN abs(r) >= 0.3 THEN 'moderada'
+       ELSE 'débil' END AS strength
+FROM r"""),
+    "loss_channel_mix": ("master", """
+WITH c AS (SELECT channel, count(*) AS a, count(*) FILTER (WHERE margin < 0) AS l FROM master GROUP BY channel),
+t AS (SELECT sum(a) AS ta, sum(l) AS tl FROM c)
+SELECT channel, 'all' AS scope, coalesce(a / nullif(ta, 0), 0) AS share FROM c, t
+UNION ALL SELECT channel, 'loss', coalesce(l / nullif(tl, 0), 0) FROM c, t"""),
+    "worst_zone_trend": ("master", "WITH " + ZONES.strip() + """
+SELECT zone, n, slope, intercept FROM zr WHERE rank = 1"""),
+    "paradox_cause": ("master", "WITH " + QUADRANT.strip() + """
+SELECT count(*) FILTER (WHERE paradox) AS paradox_categories,
+  avg(mean_margin_pct) FILTER (WHERE paradox) AS paradox_margin,
+  avg(mean_margin_pct) FILTER (WHERE NOT paradox) AS rest_margin,
+  CASE WHEN count(*) FILTER (WHERE paradox) = 0 THEN NULL
+       WHEN coalesce(avg(mean_margin_pct) FILTER (WHERE paradox) > avg(mean_margin_pct) FILTER (WHERE NOT paradox),
+                     false) THEN 'sobreprecio' ELSE 'calidad de producto' END AS cause
+FROM quadrant"""),
+    "paradox_detail": ("master", "WITH " + QUADRANT.strip() + """,
+chosen AS (SELECT category, mean_reorder_ratio, mean_nps, 'paradox' AS basis FROM quadrant WHERE paradox
+           UNION ALL
+           SELECT category, mean_reorder_ratio, mean_nps, 'lowest_nps' FROM (
+             SELECT * FROM quadrant WHERE mean_nps IS NOT NULL ORDER BY mean_nps, category LIMIT 8)
+           WHERE NOT EXISTS (SELECT 1 FROM quadrant WHERE paradox))
+SELECT category, 'reorder_ratio' AS metric, mean_reorder_ratio AS value, basis FROM chosen
+UNION ALL SELECT category, 'nps', mean_nps, basis FROM chosen"""),
+    "executive_report": ("master", "WITH " + ZONES.strip() + "," + QUADRANT.strip() + "," + WAREHOUSES.strip() + """
+SELECT count(*) FILTER (WHERE margin < 0) AS loss_sales,
+  count(DISTINCT CASE WHEN margin < 0 THEN sku END) AS loss_skus,
+  coalesce(sum(margin) FILTER (WHERE margin < 0), 0) AS total_loss,
+  (SELECT zone FROM zr WHERE rank = 1) AS worst_zone, (SELECT r FROM zr WHERE rank = 1) AS worst_zone_r,
+  coalesce(sum(revenue_at_risk), 0) AS revenue_at_risk,
+  CASE WHEN coalesce(sum(gross_revenue), 0) = 0 THEN 0 ELSE sum(revenue_at_risk) / sum(gross_revenue) END
+    AS at_risk_share,
+  coalesce((SELECT string_agg(category, ', ' ORDER BY category) FROM quadrant WHERE paradox), '')
+    AS paradox_categories,
+  (SELECT warehouse FROM stalest) AS stalest_warehouse,
+  count(*) AS sales, coalesce(sum(gross_revenue), 0) AS gross_revenue,
+  100.0 * count(*) FILTER (WHERE is_orphan) / count(*) AS orphan_pct,
+  100.0 * count(*) FILTER (WHERE is_late) / count(*) AS late_pct,
+  avg(nps) FILTER (WHERE has_feedback) AS mean_nps
+FROM master"""),
+    "subset_top_lists": ("master", """
+WITH l AS (
+  SELECT 'lowest_margin_categories' AS list, category AS name, avg(margin_pct) FILTER (WHERE NOT is_orphan) AS value,
+         true AS asc_order FROM master WHERE category IS NOT NULL GROUP BY category
+  UNION ALL SELECT 'slowest_cities', city, avg(delivery_days), false FROM master WHERE city IS NOT NULL GROUP BY city
+  UNION ALL SELECT 'late_cities', city, avg(CAST(coalesce(is_late, false) AS INTEGER)), false FROM master
+            WHERE city IS NOT NULL GROUP BY city
+  UNION ALL SELECT 'channels_by_revenue', channel, sum(gross_revenue), false FROM master
+            WHERE channel IS NOT NULL GROUP BY channel
+  UNION ALL SELECT 'channels_by_risk', channel, sum(revenue_at_risk), false FROM master
+            WHERE channel IS NOT NULL GROUP BY channel
+  UNION ALL SELECT 'stalest_warehouses', warehouse, avg(review_age_days), false FROM master
+            WHERE warehouse IS NOT NULL GROUP BY warehouse)
+SELECT list, CAST(rank AS INTEGER) AS rank, name, value FROM (
+  SELECT list, name, CAST(value AS DOUBLE) AS value,
+         row_number() OVER (PARTITION BY list ORDER BY CASE WHEN asc_order THEN value ELSE -value END, name) AS rank
+  FROM l WHERE value IS NOT NULL) WHERE rank <= 3"""),
+})
+
+REPORTS.update({
+    "describe_table": ("master", DESCRIBE_BODY),
+    "repair_flag_summary": ("master", FLAGS_BODY),
+    "dataset_overview": ("master", OVERVIEW_BODY),
+})
+
+
 def reference_sql(name: str) -> str | None:
     """Full DuckDB SQL for a report over the raw feed tables, or None if there is none."""
+    if name in PROFILE_REPORTS:
+        return PROFILE_REPORTS[name].strip()
     if name not in REPORTS:
         return None
     base, body = REPORTS[name]
@@ -446,4 +750,4 @@ def reference_sql(name: str) -> str | None:
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in REPORTS}
+    return {name: reference_sql(name) for name in list(REPORTS) + list(PROFILE_REPORTS)}
