@@ -38,6 +38,11 @@ MASTER_SCHEMA = T.StructType([
 MASTER_COLUMNS = [f.name for f in MASTER_SCHEMA.fields]
 
 
+# Clean sales columns the master carries; the rest stay in the clean sales table.
+SALES_COLUMNS = ["txn_id", "sku", "sale_month", "channel", "city", "quantity", "unit_price", "gross_revenue",
+                 "delivery_days", "is_late", "sla_gap"]
+
+
 @dataclass
 class Integrated:
     master: DataFrame
@@ -65,8 +70,8 @@ def join_sources(sales: DataFrame, inventory: DataFrame, feedback: DataFrame) ->
     inv = inventory.select("sku", "category", "warehouse", F.col("unit_cost").alias("_known_cost"),
                            "review_age_days", "reorder_ratio",
                            F.col("reliable").alias("inventory_reliable"))
-    joined = checked_left_join(sales.withColumnRenamed("reliable", "sale_reliable"), inv, ["sku"],
-                               "_matched", what="inventory")
+    facts = sales.select(*SALES_COLUMNS, F.col("reliable").alias("sale_reliable"))
+    joined = checked_left_join(facts, inv, ["sku"], "_matched", what="inventory")
     fb = feedback_per_sale(feedback)
     return joined.join(fb, "txn_id", "left").withColumns({
         "is_orphan": ~F.col("_matched"),

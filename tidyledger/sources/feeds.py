@@ -46,6 +46,16 @@ def data_columns(name: str) -> list[str]:
     return [f.name for f in FEEDS[name][0].fields]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores (a file
+    written as one large row group, say) so that the per-row work before the first
+    shuffle runs in parallel; inputs that already split pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet``; feeds are checked against their declared
     columns so that a missing column fails at once rather than deep in a job."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyledger.sources.feeds import SALES_FEED
+from tidyledger.sources.feeds import SALES_FEED, spread
 
 HEADER = [f.name for f in SALES_FEED.fields]
 # Exact field values read as missing.
@@ -39,15 +39,6 @@ class Ingested:
     quarantine: DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores (one
-    large row group, say) before per-line parsing; well-split inputs pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def file_encodings(lines: DataFrame) -> DataFrame:
     """Per file: UTF-8 when every line is valid UTF-8 (else Latin-1), and whether
     line 1 is the expected header.  One row per file, combined on the map side."""
