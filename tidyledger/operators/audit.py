@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyledger.operators.scalars import with_scalars
+
 LOG_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType(), False),
     T.StructField("stage", T.StringType(), False),
@@ -59,7 +61,7 @@ class AuditLog:
         counts = None
         for frame, aggregates in self.measures.values():
             one = frame.agg(*[c.alias(n) for n, c in aggregates.items()])
-            counts = one if counts is None else counts.crossJoin(one)
+            counts = one if counts is None else with_scalars(counts, one)
         if counts is None:
             counts = spark.range(1)
         rows = F.array(*[

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.functions.stats import median
+from tidyledger.operators.scalars import with_scalars
 
 
 def global_median(df: DataFrame, value: Column | str, name: str, accuracy: int | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def attach(df: DataFrame, stats: DataFrame, by: list[str] | None = None) -> Data
     """Put statistics on each row: a broadcast cross join for a one-row frame, else a
     left equi-join on ``by`` (null keys never match)."""
     if not by:
-        return df.crossJoin(F.broadcast(stats))
+        return with_scalars(df, stats)
     return df.join(stats, by, "left")
 
 

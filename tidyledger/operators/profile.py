@@ -18,6 +18,7 @@ from tidyledger.functions.numeric import round_half_up
 from tidyledger.functions.stats import quantiles
 from tidyledger.functions.text import norm_key
 from tidyledger.operators.quantiles import exact_quantiles
+from tidyledger.operators.scalars import with_scalars
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -42,10 +43,10 @@ def duplicate_profile(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     over rows, in percent).  Without a key both counts are the row duplicates."""
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
     distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    out = rows.crossJoin(distinct)
+    out = with_scalars(rows, distinct)
     if key:
         keys = df.select(*key).distinct().agg(F.count(F.lit(1)).alias("_keys"))
-        out = out.crossJoin(keys)
+        out = with_scalars(out, keys)
     else:
         out = out.withColumn("_keys", F.col("_distinct"))
     r = _non_empty(F.col("rows"))
@@ -203,7 +204,9 @@ def health_score(df: DataFrame, spec: HealthSpec) -> DataFrame:
     ruled = spec.prepare(df) if spec.prepare else df
     rules = (rule_profile(ruled, spec.rules).select("pct_breaking") if spec.rules
              else df.sparkSession.range(1).select(F.lit(0.0).alias("pct_breaking")))
-    one = dups.crossJoin(nulls).crossJoin(cons).crossJoin(outl).crossJoin(rules)
+    one = dups
+    for part in (nulls, cons, outl, rules):
+        one = with_scalars(one, part)
     completeness = 100 - F.col("_null_mean")
     uniqueness = F.greatest(F.lit(0.0), 100 - 2 * F.col("duplicate_pct"))
     consistency = 100 - F.col("_incons_mean")

@@ -7,14 +7,17 @@ quantiles in three aggregates, none of which holds more than a thin slice:
 
 1. per group, the count and approximate quantiles just below and above each target
    (``percentile_approx``; its rank error is at most ``count / accuracy``);
-2. per group and target, the number of values below the lower bracket, and the
-   distinct values inside the bracket with their counts (ties collapse to one entry);
+2. per group and target, the number of values below the bracket and its nearest
+   neighbours outside it (plain aggregate columns, no row is copied), and the
+   distinct values inside the bracket with their counts (ties collapse to one entry;
+   only in-bracket values leave the map side);
 3. a walk over the sorted in-bracket counts to the exact order statistics, then
    linear interpolation as in ``percentile``.
 
-The bracket holds about ``4 * count / accuracy`` values per target; a bracket that
-misses its target (which the approximation bound rules out) raises an error rather
-than returning a wrong value.
+A bracket holds about ``8 * count / accuracy`` values; choose ``accuracy`` so that
+this fits a task (1e5 up to about 1e10 values per group).  A bracket that misses its
+target, which the approximation bound rules out, raises an error instead of
+returning a wrong value.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyledger.operators.scalars import with_scalars
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -31,6 +36,7 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float], by:
     ``column`` at ``probs`` (linear interpolation, nulls skipped; null when a group
     has no value).  Groups with a null key are left out."""
     by = by or []
+    k = len(probs)
     value = (F.col(column) if isinstance(column, str) else column).cast("double")
     base = df.select(*by, value.alias("_v")).filter(F.col("_v").isNotNull())
     for b in by:
@@ -38,29 +44,30 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float], by:
     delta = 4.0 / accuracy
     lows = [max(0.0, p - delta) for p in probs]
     highs = [min(1.0, p + delta) for p in probs]
-    stats = base.groupBy(*by).agg(
+    approx = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("_b"),
         F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    k = len(probs)
-    targets = stats.select(*by, "_n", F.inline(F.array(*[F.struct(
-        F.lit(j).alias("_j"), F.lit(float(p)).alias("_p"),
-        (F.col("_min") if lows[j] == 0.0 else F.col("_b")[j]).alias("_lo"),
-        (F.col("_max") if highs[j] == 1.0 else F.col("_b")[k + j]).alias("_hi"))
-        for j, p in enumerate(probs)])))
-    joined = base.join(targets, by, "inner") if by else base.crossJoin(F.broadcast(targets))
-    keys = by + ["_j"]
+    stats = approx.select(
+        *by, "_n",
+        F.array(*[F.col("_min") if lows[j] == 0.0 else F.col("_b")[j] for j in range(k)]).alias("_lo"),
+        F.array(*[F.col("_max") if highs[j] == 1.0 else F.col("_b")[k + j] for j in range(k)]).alias("_hi"))
+    joined = base.join(stats, by, "inner") if by else with_scalars(base, stats)
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-    below = joined.groupBy(*keys).agg(
-        F.count_if(v < lo).alias("_below"), F.count_if((v >= lo) & (v <= hi)).alias("_inside"),
-        F.max(F.when(v < lo, v)).alias("_max_below"), F.min(F.when(v > hi, v)).alias("_min_above"),
-        F.first("_n").alias("_n"), F.first("_p").alias("_p"))
-    inside = (joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-              .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_v", "_c"))).alias("_vals")))
-    picked = below.join(inside, keys, "left").select(*keys, _pick().alias("_q"))
-    return picked.groupBy(*by).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_j", "_q"))), lambda s: s["_q"]).alias(name))
+    counts = joined.groupBy(*by).agg(F.first("_n").alias("_n"), *[x for j in range(k) for x in (
+        F.count_if(v < lo[j]).alias(f"_below{j}"),
+        F.count_if((v >= lo[j]) & (v <= hi[j])).alias(f"_inside{j}"),
+        F.max(F.when(v < lo[j], v)).alias(f"_maxb{j}"),
+        F.min(F.when(v > hi[j], v)).alias(f"_mina{j}"))])
+    targets = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                       lambda j: (v >= F.element_at(lo, j + 1)) & (v <= F.element_at(hi, j + 1)))
+    inside = (joined.select(*by, v, F.explode(targets).alias("_j"))
+              .groupBy(*by, "_j", "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .groupBy(*by, "_j").agg(F.sort_array(F.collect_list(F.struct("_v", "_c"))).alias("_vals")))
+    wide = inside.groupBy(*by).agg(*[
+        F.max(F.when(F.col("_j") == j, F.col("_vals"))).alias(f"_vals{j}") for j in range(k)])
+    picked = (counts.join(wide, by, "left") if by else with_scalars(counts, wide))
+    return picked.select(*by, F.array(*[_pick(j, probs[j]) for j in range(k)]).alias(name))
 
 
 def exact_median(df: DataFrame, column: str | Column, by: list[str] | None = None,
@@ -69,33 +76,31 @@ def exact_median(df: DataFrame, column: str | Column, by: list[str] | None = Non
         *(by or []), F.col("_qs")[0].alias(name))
 
 
-def _pick() -> Column:
-    """Interpolated quantile from the sorted (value, count) entries of a bracket and
-    the nearest values just outside it."""
-    n, p = F.col("_n"), F.col("_p")
-    h = (n - 1).cast("double") * p
+def _pick(j: int, p: float) -> Column:
+    """Interpolated quantile for target ``j`` from its bracket and neighbours."""
+    n = F.col("_n")
+    h = (n - 1).cast("double") * F.lit(p)
     k0, k1 = F.floor(h).cast("long"), F.ceil(h).cast("long")
-    v0, v1 = _rank_value(k0), _rank_value(k1)
+    v0, v1 = _rank_value(j, k0), _rank_value(j, k1)
     missing = (v0.isNull() | v1.isNull()) & (n > 0)
     q = v0 + (h - k0) * (v1 - v0)
     return F.when(missing, F.raise_error(F.lit("quantile bracket missed its target"))).otherwise(q)
 
 
-def _rank_value(k: Column) -> Column:
-    """Value at 0-based rank ``k`` of the group, if the bracket or its neighbours hold it."""
-    below, inside = F.col("_below"), F.col("_inside")
-    return (F.when(k == below - 1, F.col("_max_below"))
-            .when((k >= below) & (k < below + inside), _order_stat(F.col("_vals"), k - below))
-            .when(k == below + inside, F.col("_min_above")))
+def _rank_value(j: int, rank: Column) -> Column:
+    """Value at 0-based ``rank`` of the group, if the bracket or its neighbours hold it."""
+    below, inside = F.col(f"_below{j}"), F.col(f"_inside{j}")
+    return (F.when(rank == below - 1, F.col(f"_maxb{j}"))
+            .when((rank >= below) & (rank < below + inside), _order_stat(F.col(f"_vals{j}"), rank - below))
+            .when(rank == below + inside, F.col(f"_mina{j}")))
 
 
 def _order_stat(vals: Column, r: Column) -> Column:
     """Value at 0-based rank ``r`` inside the bracket, walking cumulative counts."""
     init = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("double").alias("v"))
-    found = F.aggregate(
+    return F.aggregate(
         vals, init,
         lambda acc, x: F.struct(
             (acc["cum"] + x["_c"]).alias("cum"),
             F.when(acc["v"].isNull() & (r >= 0) & (r < acc["cum"] + x["_c"]), x["_v"]).otherwise(acc["v"]).alias("v")),
         lambda acc: acc["v"])
-    return found

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.functions.stats import quantiles
+from tidyledger.operators.quantiles import exact_quantiles
 
 
 def iqr_fences(df: DataFrame, column: str, by: list[str], k: float = 1.5,
                floor: float | None = None, accuracy: int | None = None) -> DataFrame:
     """Per non-null group: ``lo = p25 - k*IQR`` (raised to ``floor``) and ``hi = p75 + k*IQR``."""
-    keyed = df
-    for b in by:
-        keyed = keyed.filter(F.col(b).isNotNull())
-    q = keyed.groupBy(*by).agg(quantiles(column, [0.25, 0.75], accuracy).alias("_q"))
+    if accuracy is None:
+        q = exact_quantiles(df, column, [0.25, 0.75], by, name="_q")
+    else:
+        keyed = df
+        for b in by:
+            keyed = keyed.filter(F.col(b).isNotNull())
+        q = keyed.groupBy(*by).agg(quantiles(column, [0.25, 0.75], accuracy).alias("_q"))
     p25, p75 = F.col("_q")[0], F.col("_q")[1]
     lo = p25 - F.lit(k) * (p75 - p25)
     if floor is not None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidyledger.functions.numeric import count_true, ratio, rate
 from tidyledger.functions.stats import safe_corr, safe_intercept, safe_slope
 from tidyledger.plans import labels as L
+from tidyledger.operators.scalars import with_scalars
 
 STRONG, MODERATE, WEAK = "fuerte", "moderada", "débil"
 
@@ -20,7 +21,7 @@ def feedback_kpis(feedback: DataFrame, sales: DataFrame) -> DataFrame:
         rate(F.col("ticket_open")).alias("ticket_rate"),
         rate(F.col("recommends") == L.NO_ANSWER).alias("no_answer_rate"))
     n_sales = sales.agg(F.count(F.lit(1)).alias("_sales"))
-    return fb.crossJoin(n_sales).select(
+    return with_scalars(fb, n_sales).select(
         "opinions", "mean_nps", "detractor_rate", "ticket_rate", "no_answer_rate",
         ratio(F.col("opinions"), F.col("_sales")).alias("coverage"))
 
@@ -62,7 +63,7 @@ def rating_gap(feedback: DataFrame) -> DataFrame:
 def recommendation_counts(feedback: DataFrame) -> DataFrame:
     counts = feedback.groupBy("recommends").agg(F.count(F.lit(1)).alias("opinions"))
     total = feedback.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return with_scalars(counts, total).select(
         "recommends", "opinions", ratio(F.col("opinions"), F.col("_total")).alias("share"))
 
 
@@ -74,5 +75,5 @@ def tickets_by_segment(feedback: DataFrame) -> DataFrame:
         F.max(F.when(F.col("nps_segment") == L.DETRACTOR, F.col("ticket_rate"))).alias("_det"),
         F.max(F.when(F.col("nps_segment") == L.PROMOTER, F.col("ticket_rate"))).alias("_pro"))
     ratio_col = F.when(F.col("_pro") > 0, F.col("_det") / F.col("_pro"))
-    return agg.crossJoin(F.broadcast(rates)).select(
+    return with_scalars(agg, rates).select(
         "nps_segment", "opinions", "tickets", "ticket_rate", ratio_col.alias("detractor_promoter_ratio"))

@@ -21,6 +21,7 @@ from tidyledger.plans import feedback as FB
 from tidyledger.plans import inventory as INV
 from tidyledger.plans import sales as SA
 from tidyledger.plans.curated import Curated
+from tidyledger.operators.scalars import with_scalars
 
 DATASETS = ["sales", "inventory", "feedback"]
 FEEDS = {"sales": "txn_feed", "inventory": "stock_feed", "feedback": "feedback_feed"}
@@ -78,7 +79,7 @@ def sales_rule_report(txn_feed: DataFrame, label_map: DataFrame) -> DataFrame:
     base = spec.prepare(txn_feed)
     counted = rule_profile(base, rules)
     cities = txn_feed.agg(F.count_distinct("city").alias("distinct_cities"))
-    return counted.crossJoin(cities).select("rows", *rules.keys(), "distinct_cities", "rows_breaking",
+    return with_scalars(counted, cities).select("rows", *rules.keys(), "distinct_cities", "rows_breaking",
                                             "pct_breaking")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidyledger.functions.numeric import count_true, ratio
 from tidyledger.functions.stats import median, safe_corr, safe_intercept, safe_slope
 from tidyledger.operators.rank import flag_first, ranked, top_k
+from tidyledger.operators.scalars import with_scalars
 
 ONLINE = "Online"
 CONCENTRATION = 1.3
@@ -50,7 +51,7 @@ def loss_channel_mix(master: DataFrame) -> DataFrame:
     per = master.filter(F.col("channel").isNotNull()).groupBy("channel").agg(
         F.count(F.lit(1)).alias("_all"), F.count_if(is_loss()).alias("_loss"))
     totals = master.agg(F.count(F.lit(1)).alias("_all_total"), F.count_if(is_loss()).alias("_loss_total"))
-    joined = per.crossJoin(F.broadcast(totals))
+    joined = with_scalars(per, totals)
     return joined.select("channel", F.inline(F.array(
         F.struct(F.lit("all").alias("scope"),
                  F.coalesce(ratio(F.col("_all"), F.col("_all_total")), F.lit(0.0)).alias("share")),
@@ -202,7 +203,7 @@ def stock_nps_quadrant(master: DataFrame, drop_without_nps: bool = False) -> Dat
                       median("mean_nps").alias("_nps_median"))
     paradox = F.coalesce((F.col("mean_reorder_ratio") >= F.col("_ratio_median"))
                          & (F.col("mean_nps") < F.col("_nps_median")), F.lit(False))
-    return agg.crossJoin(F.broadcast(medians)).select(
+    return with_scalars(agg, medians).select(
         "category", "sales", "mean_reorder_ratio", "mean_nps", "mean_margin_pct", paradox.alias("paradox"))
 
 
@@ -226,7 +227,7 @@ def paradox_detail(quadrant: DataFrame, fallback_k: int = 8) -> DataFrame:
     lowest = top_k(quadrant.filter(F.col("mean_nps").isNotNull()), fallback_k,
                    [F.asc("mean_nps"), F.asc("category")]).drop("rank").withColumn("basis", F.lit("lowest_nps"))
     none = quadrant.agg(F.count_if("paradox").alias("_n"))
-    lowest = lowest.crossJoin(F.broadcast(none)).filter(F.col("_n") == 0).drop("_n")
+    lowest = with_scalars(lowest, none).filter(F.col("_n") == 0).drop("_n")
     chosen = paradox.unionByName(lowest)
     return chosen.select("category", "basis", F.inline(F.array(
         F.struct(F.lit("reorder_ratio").alias("metric"), F.col("mean_reorder_ratio").alias("value")),
@@ -251,7 +252,7 @@ def warehouse_risk_index(master: DataFrame, k: int = 5) -> DataFrame:
     top_age = rows.agg(F.max("mean_review_age_days").alias("_max_age"))
     index = F.when(F.col("_max_age") == 0, F.col("ticket_rate")).otherwise(
         F.col("mean_review_age_days") / F.col("_max_age") + F.col("ticket_rate"))
-    scored = rows.crossJoin(F.broadcast(top_age)).withColumn("risk_index", index)
+    scored = with_scalars(rows, top_age).withColumn("risk_index", index)
     return top_k(scored, k, [F.desc("risk_index"), F.asc("warehouse")]).select(
         "warehouse", "sales", "mean_review_age_days", "ticket_rate", "risk_index", "rank",
         (F.col("rank") == 1).alias("priority"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidyledger.functions.numeric import count_true, ratio
 from tidyledger.operators.rank import ranked
 from tidyledger.plans import labels as L
+from tidyledger.operators.scalars import with_scalars
 from tidyledger.plans.questions import (
     ONLINE,
     is_loss,
@@ -78,8 +79,9 @@ def executive_report(master: DataFrame) -> DataFrame:
         (100 * ratio(count_true(F.col("is_orphan")), F.count(F.lit(1)))).alias("orphan_pct"),
         (100 * ratio(count_true(F.col("is_late")), F.count(F.lit(1)))).alias("late_pct"),
         F.avg(F.when(F.col("has_feedback"), F.col("nps"))).alias("mean_nps"))
-    one = (loss.join(F.broadcast(worst), how="left").crossJoin(risk).crossJoin(paradox)
-           .join(F.broadcast(stalest), how="left").crossJoin(head))
+    one = loss
+    for part in (worst, risk, paradox, stalest, head):
+        one = with_scalars(one, part)
     return one.select("loss_sales", "loss_skus", "total_loss", "worst_zone", "worst_zone_r", "revenue_at_risk",
                       "at_risk_share", "paradox_categories", "stalest_warehouse", "sales", "gross_revenue",
                       "orphan_pct", "late_pct", "mean_nps")
@@ -112,7 +114,7 @@ def subset_digest(master: DataFrame, subset: DataFrame) -> DataFrame:
         *[F.count_distinct(_real(d)).alias(f"{d}_n") for d in DIMENSIONS])
     total = master.agg(F.count(F.lit(1)).alias("_all"))
     paradox = _paradox_list(stock_nps_quadrant(subset, drop_without_nps=True))
-    return agg.crossJoin(total).crossJoin(paradox).select(
+    return with_scalars(with_scalars(agg, total), paradox).select(
         "sales", ratio(F.col("sales"), F.col("_all")).alias("share_of_all"), "gross_revenue", "revenue_at_risk",
         "mean_margin_pct", "loss_sales", "total_loss", "online_share_all", "online_share_loss",
         "mean_delivery_days", "late_rate", "orphan_rate", "feedback_rate", "detractor_rate", "ticket_rate",

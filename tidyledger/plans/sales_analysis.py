@@ -10,6 +10,7 @@ from tidyledger.functions.stats import median
 from tidyledger.operators.quantiles import exact_median
 from tidyledger.operators.rank import flag_first, ranked
 from tidyledger.plans import labels as L
+from tidyledger.operators.scalars import with_scalars
 
 
 def sales_kpis(sales: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def revenue_by_channel(sales: DataFrame) -> DataFrame:
     med = exact_median(sales, "shipping_pct", ["channel"], name="median_shipping_pct")
     agg = agg.join(med, "channel", "left")
     total = agg.agg(F.sum("gross_revenue").alias("_total"))
-    out = agg.crossJoin(F.broadcast(total)).withColumn(
+    out = with_scalars(agg, total).withColumn(
         "revenue_share", ratio(F.col("gross_revenue"), F.col("_total")))
     out = flag_first(out, [F.desc_nulls_last("gross_revenue"), F.asc("channel")], "top_earner")
     out = flag_first(out, [F.desc_nulls_last("median_shipping_pct"), F.asc("channel")], "costliest_shipping")
