@@ -14,6 +14,7 @@ from tidyledger.operators.audit import AuditLog
 from tidyledger.operators.impute import attach
 from tidyledger.operators.quantiles import exact_median
 from tidyledger.operators.joins import assert_same_count, checked_left_join
+from tidyledger.operators.skew import HOT_SHARE
 from tidyledger.plans import labels as L
 from tidyledger.plans.store import TableStore
 
@@ -66,12 +67,15 @@ def feedback_per_sale(feedback: DataFrame) -> DataFrame:
 
 
 def join_sources(sales: DataFrame, inventory: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Sales left-joined to inventory on SKU (a repeated SKU fails) and to per-sale feedback."""
+    """Sales left-joined to inventory on SKU (a repeated SKU fails) and to per-sale feedback.
+
+    A few SKUs can carry a large share of all sales; their rows meet their inventory
+    rows by broadcast, so only the long tail of SKUs is shuffled."""
     inv = inventory.select("sku", "category", "warehouse", F.col("unit_cost").alias("_known_cost"),
                            "review_age_days", "reorder_ratio",
                            F.col("reliable").alias("inventory_reliable"))
     facts = sales.select(*SALES_COLUMNS, F.col("reliable").alias("sale_reliable"))
-    joined = checked_left_join(facts, inv, ["sku"], "_matched", what="inventory")
+    joined = checked_left_join(facts, inv, ["sku"], "_matched", what="inventory", hot_share=HOT_SHARE)
     fb = feedback_per_sale(feedback)
     return joined.join(fb, "txn_id", "left").withColumns({
         "is_orphan": ~F.col("_matched"),
