@@ -18,6 +18,7 @@ from tidyledger.plans import questions as B
 from tidyledger.plans import reports as R
 from tidyledger.plans import sales_analysis as SA
 from tidyledger.plans.catalog import Catalog, catalog_for
+from tidyledger.plans.file_quality import sales_quality_by_file
 from tidyledger.sources import csv_io
 from tidyledger.sources.landing_csv import parse_lines
 
@@ -156,6 +157,12 @@ def health_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.health_report(_feeds(cat), cat.label_map)
 
 
+def quality_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export file of the raw sales feed: copies, re-sent and rule-breaking lines."""
+    cat = _cat(spark, source_dir)
+    return sales_quality_by_file(cat.feed("txn_feed"), cat.label_map)
+
+
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return _scorecard(_cat(spark, source_dir))
 

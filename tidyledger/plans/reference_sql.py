@@ -571,6 +571,34 @@ SELECT dataset, {_round2(h)} AS health_score, {_round2('c')} AS completeness, {_
 FROM ({body})"""
 
 
+# Per export file of the raw sales feed: rows, copies of a loaded line, lines whose
+# transaction came first at an earlier (file_name, line_no), lines breaking a sales rule.
+QUALITY_BY_FILE = f"""
+WITH firsts AS (
+  SELECT txn_id, file_name AS first_file, line_no AS first_line FROM txn_feed
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY file_name, line_no) = 1
+),
+ci AS (SELECT variant FROM label_map WHERE domain = 'city_invalid'),
+lines AS (
+  SELECT t.file_name, t.line_no, count(*) AS n,
+    bool_or(t.file_name <> f.first_file OR t.line_no <> f.first_line) AS resent,
+    bool_or(coalesce(t.quantity < 0, false) OR coalesce(t.unit_price <= 0, false)
+            OR coalesce(t.shipping_cost < 0, false) OR coalesce(t.delivery_days < 0, false)
+            OR coalesce(t.delivery_days >= 999, false) OR ci.variant IS NOT NULL) AS broken,
+    min(t.arrived_at) AS first_at, max(t.arrived_at) AS last_at
+  FROM txn_feed t
+  LEFT JOIN firsts f ON f.txn_id = t.txn_id
+  LEFT JOIN ci ON ci.variant = {key('t.city')}
+  GROUP BY t.file_name, t.line_no
+)
+SELECT file_name, sum(n) AS rows, sum(n) - count(*) AS copies,
+  count(*) FILTER (WHERE resent) AS resent,
+  count(*) FILTER (WHERE broken) AS lines_breaking,
+  100.0 * (sum(n) - count(*) + count(*) FILTER (WHERE resent)) / sum(n) AS duplicate_pct,
+  100.0 * count(*) FILTER (WHERE broken) / count(*) AS breaking_pct,
+  CAST(min(first_at) AS TIMESTAMP) AS first_arrival, CAST(max(last_at) AS TIMESTAMP) AS last_arrival
+FROM lines GROUP BY file_name"""
+
 PROFILE_REPORTS = {
     "null_profile": " UNION ALL ".join(_null_sql(ds, t, cols) for ds, t, _, cols, *_ in FEED_PROFILES),
     "duplicate_profile": " UNION ALL ".join(_dup_sql(ds, t, k, cols) for ds, t, k, cols, *_ in FEED_PROFILES),
@@ -583,6 +611,7 @@ PROFILE_REPORTS = {
     "inventory_rules": INVENTORY_RULES_BODY,
     "feedback_rules": FEEDBACK_RULES_BODY,
     "health_score": _health_sql(),
+    "quality_by_file": QUALITY_BY_FILE,
 }
 
 # --- summaries of the clean tables --------------------------------------------------
