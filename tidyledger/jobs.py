@@ -17,6 +17,7 @@ from tidyledger.plans import quality as Q
 from tidyledger.plans import questions as B
 from tidyledger.plans import reports as R
 from tidyledger.plans import sales_analysis as SA
+from tidyledger.plans.arrivals import late_arrivals as late_arrivals_report
 from tidyledger.plans.catalog import Catalog, catalog_for
 from tidyledger.plans.file_quality import sales_quality_by_file
 from tidyledger.sources import csv_io
@@ -211,6 +212,12 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return SA.monthly_revenue(curate_sales(spark, source_dir))
 
 
+def late_arrivals(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Per sale month, sales and revenue whose record arrived more than ``days`` days late."""
+    cat = _cat(spark, source_dir)
+    return late_arrivals_report(cat.sales().clean, cat.feed("txn_feed"), days)
+
+
 def inventory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return IA.inventory_kpis(curate_inventory(spark, source_dir))
 

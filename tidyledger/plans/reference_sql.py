@@ -754,6 +754,28 @@ SELECT list, CAST(rank AS INTEGER) AS rank, name, value FROM (
   FROM l WHERE value IS NOT NULL) WHERE rank <= 3"""),
 })
 
+REPORTS.update({
+    # Per sale month: sales whose kept record (first by file position) arrived more than
+    # seven UTC calendar days after the sale, and the revenue they carry.
+    "late_arrivals": ("sales", """
+WITH kept AS (
+  SELECT txn_id, arrived_at FROM txn_feed
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY file_name, line_no) = 1
+),
+lags AS (
+  SELECT s.sale_month, s.gross_revenue,
+    date_diff('day', s.sale_date, CAST(timezone('UTC', k.arrived_at) AS DATE)) AS lag
+  FROM sales s LEFT JOIN kept k ON k.txn_id = s.txn_id
+  WHERE s.sale_date IS NOT NULL
+)
+SELECT sale_month, count(*) AS sales, count(*) FILTER (WHERE lag > 7) AS late_sales,
+  count(*) FILTER (WHERE lag > 7) / count(*) AS late_rate,
+  sum(gross_revenue) AS gross_revenue,
+  sum(CASE WHEN lag > 7 THEN gross_revenue ELSE 0.0 END) AS late_revenue,
+  sum(CASE WHEN lag > 7 THEN gross_revenue ELSE 0.0 END) / nullif(sum(gross_revenue), 0) AS late_revenue_share,
+  CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY sale_month"""),
+})
 REPORTS.update({
     "describe_table": ("master", DESCRIBE_BODY),
     "repair_flag_summary": ("master", FLAGS_BODY),
