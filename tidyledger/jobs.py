@@ -218,6 +218,10 @@ def late_arrivals(spark: SparkSession, source_dir: str, days: int = 7) -> DataFr
     return late_arrivals_report(cat.sales().clean, cat.feed("txn_feed"), days)
 
 
+def reliable_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SA.reliable_by_month(_cat(spark, source_dir).sales().clean)
+
+
 def inventory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return IA.inventory_kpis(curate_inventory(spark, source_dir))
 

@@ -268,6 +268,15 @@ FROM (SELECT city, count(*) AS sales, count(*) FILTER (WHERE is_late) / count(*)
     "status_counts": ("sales", "SELECT ship_status, count(*) AS sales FROM sales GROUP BY ship_status"),
     "monthly_revenue": ("sales", """
 SELECT sale_month, sum(gross_revenue) AS gross_revenue, count(*) AS sales
+FROM sales WHERE sale_month IS NOT NULL GROUP BY sale_month"""),
+    # Per sale month: reliable (unrepaired) sales, their share and the count of each repair flag.
+    "reliable_by_month": ("sales", """
+SELECT sale_month, count(*) AS sales, count(*) FILTER (WHERE reliable) AS reliable_sales,
+  count(*) FILTER (WHERE reliable) / count(*) AS reliable_share,
+  count(*) FILTER (WHERE quantity_imputed) AS quantity_imputed,
+  count(*) FILTER (WHERE shipping_cost_imputed) AS shipping_cost_imputed,
+  count(*) FILTER (WHERE delivery_days_imputed) AS delivery_days_imputed,
+  count(*) FILTER (WHERE city_invalid) AS city_invalid
 FROM sales WHERE sale_month IS NOT NULL GROUP BY sale_month"""),
     "revenue_by_channel": ("sales", """
 WITH c AS (SELECT channel, count(*) AS sales, sum(gross_revenue) AS gross_revenue,

@@ -59,3 +59,16 @@ def revenue_by_channel(sales: DataFrame) -> DataFrame:
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("sale_month").isNotNull()).groupBy("sale_month").agg(
         F.sum("gross_revenue").alias("gross_revenue"), F.count(F.lit(1)).alias("sales"))
+
+
+def reliable_by_month(sales: DataFrame) -> DataFrame:
+    """Per sale month: sales, reliable (unrepaired) sales and their share, and how many
+    rows each repair flag marks, to see whether the exports get cleaner over time.
+    Sales without a date drop out."""
+    flags = ["quantity_imputed", "shipping_cost_imputed", "delivery_days_imputed", "city_invalid"]
+    agg = sales.filter(F.col("sale_month").isNotNull()).groupBy("sale_month").agg(
+        F.count(F.lit(1)).alias("sales"), count_true(F.col("reliable")).alias("reliable_sales"),
+        *[count_true(F.col(f)).alias(f) for f in flags])
+    return agg.select("sale_month", "sales", "reliable_sales",
+                      ratio(F.col("reliable_sales"), F.col("sales")).alias("reliable_share"),
+                      *flags).orderBy("sale_month")
