@@ -3,8 +3,8 @@
 Every statistic is an aggregate joined back onto the rows, never a window: a window
 over a handful of groups would put the whole table on a handful of tasks.  Global
 statistics are one-row frames, broadcast by construction.  Grouped statistics have
-one row per group and are joined without a hint, so adaptive execution broadcasts
-them when they are small and falls back to a sort-merge join when they are not.
+one row per group; they are materialised once and broadcast when their row count
+proves them small, and joined with a shuffle only when it does not.
 
 Each helper reads its input more than once; feed it a stored table (or one cut off
 with ``checkpoint``) rather than a long lazy chain.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.stats import median
 from tidyledger.operators.scalars import with_scalars
+from tidyledger.operators.sizing import attach_stats
 
 
 def global_median(df: DataFrame, value: Column | str, name: str, accuracy: int | None = None) -> DataFrame:
@@ -31,11 +32,11 @@ def group_medians(df: DataFrame, value: Column | str, by: list[str], name: str,
 
 
 def attach(df: DataFrame, stats: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Put statistics on each row: a broadcast cross join for a one-row frame, else a
-    left equi-join on ``by`` (null keys never match)."""
+    """Put statistics on each row: a scalar for a one-row frame, else a left equi-join
+    on ``by`` (null keys never match), broadcast when the groups are few."""
     if not by:
         return with_scalars(df, stats)
-    return df.join(stats, by, "left")
+    return attach_stats(df, stats, by, "left")
 
 
 def impute_median(df: DataFrame, column: str, invalid: Column | None = None, flag: str | None = None,

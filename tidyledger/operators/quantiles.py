@@ -14,7 +14,9 @@ quantiles in three aggregates, none of which holds more than a thin slice:
 3. a walk over the sorted in-bracket counts to the exact order statistics, then
    linear interpolation as in ``percentile``.
 
-A bracket holds about ``8 * count / accuracy`` values; choose ``accuracy`` so that
+The per-group brackets are materialised once and joined back to the values by
+broadcast when the groups are few (``operators.sizing``), so no group's values meet
+on one reducer.  A bracket holds about ``8 * count / accuracy`` values; choose ``accuracy`` so that
 this fits a task (1e5 up to about 1e10 values per group).  A bracket that misses its
 target, which the approximation bound rules out, raises an error instead of
 returning a wrong value.
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.operators.scalars import with_scalars
+from tidyledger.operators.sizing import attach_stats, materialize
 
 DEFAULT_ACCURACY = 100_000
 
@@ -52,7 +55,7 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float], by:
         *by, "_n",
         F.array(*[F.col("_min") if lows[j] == 0.0 else F.col("_b")[j] for j in range(k)]).alias("_lo"),
         F.array(*[F.col("_max") if highs[j] == 1.0 else F.col("_b")[k + j] for j in range(k)]).alias("_hi"))
-    joined = base.join(stats, by, "inner") if by else with_scalars(base, stats)
+    joined = attach_stats(base, stats, by) if by else with_scalars(base, materialize(stats))
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
     counts = joined.groupBy(*by).agg(F.first("_n").alias("_n"), *[x for j in range(k) for x in (
         F.count_if(v < lo[j]).alias(f"_below{j}"),

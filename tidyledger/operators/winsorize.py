@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.stats import quantiles
 from tidyledger.operators.quantiles import exact_quantiles
+from tidyledger.operators.sizing import attach_stats
 
 
 def iqr_fences(df: DataFrame, column: str, by: list[str], k: float = 1.5,
@@ -30,7 +31,7 @@ def clip_to_fences(df: DataFrame, column: str, fences: DataFrame, by: list[str],
                    flag: str | None = None) -> DataFrame:
     """Clip ``column`` to its group's fences; nulls and rows without fences stay as they are."""
     lo, hi, v = F.col(f"_lo_{column}"), F.col(f"_hi_{column}"), F.col(column)
-    joined = df.join(fences, by, "left")
+    joined = attach_stats(df, fences, by, "left")
     below, above = F.coalesce(v < lo, F.lit(False)), F.coalesce(v > hi, F.lit(False))
     out = joined.withColumns({
         **({flag: below | above} if flag else {}),

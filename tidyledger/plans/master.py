@@ -99,7 +99,7 @@ def derive_master(joined: DataFrame, accuracy: int | None = None) -> DataFrame:
     ticket = joined.filter(F.col("category").isNotNull()).groupBy("category").agg(
         rate(F.col("ticket_open")).alias("category_ticket_rate"))
     cost = F.coalesce(F.col("_known_cost"), F.col("unit_price") * (1 - F.col("_median_margin") / 100))
-    out = attach(joined, m).join(ticket, "category", "left").withColumns({
+    out = attach(attach(joined, m), ticket, ["category"]).withColumns({
         "unit_cost_imputed": F.col("_known_cost").isNull(),
         "unit_cost": cost,
     }).withColumn("unit_margin", F.col("unit_price") - F.col("unit_cost")).withColumns({
