@@ -8,7 +8,7 @@ folder named by the batch id; readers take each month's row from the latest batc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,7 @@ def start_monthly_revenue(spark: SparkSession, source: str, target: str, checkpo
 def read_month_totals(spark: SparkSession, target: str) -> DataFrame:
     """Current totals: per month, the row written by the latest batch."""
     changes = spark.read.parquet(join_path(target, "changes"))
-    w = Window.partitionBy("sale_month").orderBy(F.desc("batch_id"))
-    return changes.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).select(
-        "sale_month", F.col("gross_revenue").cast("double").alias("gross_revenue"),
-        F.col("sales").cast("bigint").alias("sales"))
+    latest = F.max_by(F.struct("gross_revenue", "sales"), F.col("batch_id"))
+    return changes.groupBy("sale_month").agg(latest.alias("_t")).select(
+        "sale_month", F.col("_t.gross_revenue").cast("double").alias("gross_revenue"),
+        F.col("_t.sales").cast("bigint").alias("sales"))
