@@ -59,13 +59,19 @@ def duplicate_profile(df: DataFrame, key: list[str] | None = None) -> DataFrame:
 def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows (column_name, nulls, null_pct) for every column; null_pct rounded half up."""
     cols = columns or df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *_null_counters(cols))
     rows = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
                               F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(cols)])
     out = agg.select(F.col("_rows"), F.inline(rows))
-    return out.select("position", "column_name", "nulls",
-                      round_half_up(F.col("nulls") * 100.0 / _non_empty(F.col("_rows"))).alias("null_pct"))
+    return out.select("position", "column_name", "nulls", _null_pct(F.col("nulls"), F.col("_rows")).alias("null_pct"))
+
+
+def _null_counters(cols: list[str]) -> list[Column]:
+    return [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
+
+
+def _null_pct(nulls: Column, rows: Column) -> Column:
+    return round_half_up(nulls * 100.0 / _non_empty(rows))
 
 
 def consistency_profile(df: DataFrame, columns: list[str] | None = None,
@@ -150,14 +156,17 @@ OUTLIER_SCHEMA = T.StructType([
 def rule_profile(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """One row: rows, one count per rule, rows breaking any rule (each once) and their
     percent.  A rule whose predicate is null (a null value) is not broken."""
+    agg = df.agg(F.count(F.lit(1)).alias("rows"), *_rule_counters(rules))
+    return agg.withColumn("pct_breaking", F.col("rows_breaking") * 100.0 / _non_empty(F.col("rows")))
+
+
+def _rule_counters(rules: dict[str, Column]) -> list[Column]:
+    """One count per rule and ``rows_breaking``, the rows breaking any rule."""
     broken = {name: F.coalesce(pred, F.lit(False)) for name, pred in rules.items()}
     any_broken = F.lit(False)
     for pred in broken.values():
         any_broken = any_broken | pred
-    agg = df.agg(F.count(F.lit(1)).alias("rows"),
-                 *[F.count_if(p).alias(name) for name, p in broken.items()],
-                 F.count_if(any_broken).alias("rows_breaking"))
-    return agg.withColumn("pct_breaking", F.col("rows_breaking") * 100.0 / _non_empty(F.col("rows")))
+    return [*[F.count_if(p).alias(name) for name, p in broken.items()], F.count_if(any_broken).alias("rows_breaking")]
 
 
 @dataclass
@@ -195,17 +204,22 @@ def health_score(df: DataFrame, spec: HealthSpec) -> DataFrame:
     Per-column percents are rounded before they are averaged; a mean over no columns
     is 0.  Scores are rounded half up to 2 places, the grade uses the unrounded score.
     """
-    nulls = null_profile(df).agg(F.coalesce(F.avg("null_pct"), F.lit(0.0)).alias("_null_mean"))
+    cols = df.columns
+    ruled = spec.prepare(df) if spec.prepare else df
+    rule_counts = _rule_counters(spec.rules) if spec.rules else [F.lit(0).alias("rows_breaking")]
+    counted = ruled.agg(F.count(F.lit(1)).alias("_rows"), *_null_counters(cols), *rule_counts)
+    null_pcts = [_null_pct(F.col(f"_n{i}"), F.col("_rows")) for i in range(len(cols))]
+    null_mean = sum(null_pcts[1:], null_pcts[0]) / len(cols) if cols else F.lit(0.0)
+    counters = counted.select(
+        null_mean.cast("double").alias("_null_mean"),
+        (F.col("rows_breaking") * 100.0 / _non_empty(F.col("_rows"))).alias("pct_breaking"))
     dups = duplicate_profile(df, spec.key).select("rows", "duplicate_pct")
     cons = consistency_profile(df, synonyms=spec.synonyms).agg(
         F.coalesce(F.avg("inconsistency_pct"), F.lit(0.0)).alias("_incons_mean"))
     outl = outlier_profile(df, exclude=spec.exclude_outliers, accuracy=spec.outlier_accuracy).agg(
         F.coalesce(F.avg("outlier_pct"), F.lit(0.0)).alias("_outlier_mean"))
-    ruled = spec.prepare(df) if spec.prepare else df
-    rules = (rule_profile(ruled, spec.rules).select("pct_breaking") if spec.rules
-             else df.sparkSession.range(1).select(F.lit(0.0).alias("pct_breaking")))
     one = dups
-    for part in (nulls, cons, outl, rules):
+    for part in (counters, cons, outl):
         one = with_scalars(one, part)
     completeness = 100 - F.col("_null_mean")
     uniqueness = F.greatest(F.lit(0.0), 100 - 2 * F.col("duplicate_pct"))
