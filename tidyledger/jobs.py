@@ -238,6 +238,11 @@ def cost_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return IA.cost_distribution(curate_inventory(spark, source_dir))
 
 
+def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of sales each category's stock covers, against its mean lead time."""
+    return IA.stock_cover(curate_inventory(spark, source_dir), curate_sales(spark, source_dir))
+
+
 def feedback_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return FA.feedback_kpis(curate_feedback(spark, source_dir), curate_sales(spark, source_dir))
 
