@@ -3,14 +3,14 @@
 Spark's exact ``percentile`` keeps one counter per distinct value of a group in one
 task, which is fine for quantities, days or prices in cents but not for ratios whose
 distinct values grow with the data.  This operator finds the same interpolated
-quantiles in three aggregates, none of which holds more than a thin slice:
+quantiles in two passes over the values, none of which holds more than a thin slice:
 
 1. per group, the count and approximate quantiles just below and above each target
    (``percentile_approx``; its rank error is at most ``count / accuracy``);
-2. per group and target, the number of values below the bracket and its nearest
-   neighbours outside it (plain aggregate columns, no row is copied), and the
-   distinct values inside the bracket with their counts (ties collapse to one entry;
-   only in-bracket values leave the map side);
+2. per group and target, in one aggregate, the number of values below the bracket,
+   its nearest neighbours outside it, and the distinct values inside the bracket
+   with their counts (ties collapse to one entry; values outside the bracket
+   collapse into two cells per target before the shuffle);
 3. a walk over the sorted in-bracket counts to the exact order statistics, then
    linear interpolation as in ``percentile``.
 
@@ -56,20 +56,27 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float], by:
         F.array(*[F.col("_min") if lows[j] == 0.0 else F.col("_b")[j] for j in range(k)]).alias("_lo"),
         F.array(*[F.col("_max") if highs[j] == 1.0 else F.col("_b")[k + j] for j in range(k)]).alias("_hi"))
     joined = attach_stats(base, stats, by) if by else with_scalars(base, materialize(stats))
-    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-    counts = joined.groupBy(*by).agg(F.first("_n").alias("_n"), *[x for j in range(k) for x in (
-        F.count_if(v < lo[j]).alias(f"_below{j}"),
-        F.count_if((v >= lo[j]) & (v <= hi[j])).alias(f"_inside{j}"),
-        F.max(F.when(v < lo[j], v)).alias(f"_maxb{j}"),
-        F.min(F.when(v > hi[j], v)).alias(f"_mina{j}"))])
-    targets = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
-                       lambda j: (v >= F.element_at(lo, j + 1)) & (v <= F.element_at(hi, j + 1)))
-    inside = (joined.select(*by, v, F.explode(targets).alias("_j"))
-              .groupBy(*by, "_j", "_v").agg(F.count(F.lit(1)).alias("_c"))
-              .groupBy(*by, "_j").agg(F.sort_array(F.collect_list(F.struct("_v", "_c"))).alias("_vals")))
-    wide = inside.groupBy(*by).agg(*[
-        F.max(F.when(F.col("_j") == j, F.col("_vals"))).alias(f"_vals{j}") for j in range(k)])
-    picked = (counts.join(wide, by, "left") if by else with_scalars(counts, wide))
+    v, j = F.col("_v"), F.col("_j")
+    lo_j, hi_j = F.element_at(F.col("_lo"), j + 1), F.element_at(F.col("_hi"), j + 1)
+    side = F.when(v < lo_j, -1).when(v > hi_j, 1).otherwise(0)
+    # One pass: per group, target and side of the bracket, the count and the extremes;
+    # values inside the bracket stay apart (one cell per distinct value), values outside
+    # it collapse into two cells per target on the map side.
+    cells = (joined.select(*by, "_n", "_v", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j"))
+             .groupBy(*by, "_j", side.alias("_side"), F.when(side == 0, v).alias("_iv"))
+             .agg(F.first("_n").alias("_n"), F.count(F.lit(1)).alias("_c"),
+                  F.max("_v").alias("_max"), F.min("_v").alias("_min")))
+    sd, c = F.col("_side"), F.col("_c")
+    per_target = cells.groupBy(*by, "_j").agg(
+        F.first("_n").alias("_n"),
+        F.coalesce(F.sum(F.when(sd == -1, c)), F.lit(0)).alias("_below"),
+        F.coalesce(F.sum(F.when(sd == 0, c)), F.lit(0)).alias("_inside"),
+        F.max(F.when(sd == -1, F.col("_max"))).alias("_maxb"),
+        F.min(F.when(sd == 1, F.col("_min"))).alias("_mina"),
+        F.sort_array(F.collect_list(F.when(sd == 0, F.struct(F.col("_iv").alias("_v"), c)))).alias("_vals"))
+    picked = per_target.groupBy(*by).agg(F.first("_n").alias("_n"), *[
+        F.max(F.when(j == i, F.col(f"_{part}"))).alias(f"_{part}{i}")
+        for i in range(k) for part in ("below", "inside", "maxb", "mina", "vals")])
     return picked.select(*by, F.array(*[_pick(j, probs[j]) for j in range(k)]).alias(name))
 
 
