@@ -12,8 +12,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidyledger.plans.sales import CLEAN_SCHEMA
-from tidyledger.streaming.monthly import month_totals, read_month_totals, start_monthly_revenue
-from tidyledger.streaming.upsert import RECORD_SCHEMA, read_upserted, start_sales_upsert
+from tidyledger.streaming.monthly import compact_month_totals, month_totals, read_month_totals, start_monthly_revenue
+from tidyledger.streaming.upsert import RECORD_SCHEMA, compact_upserted, read_upserted, start_sales_upsert
 
 ARRIVED = dt.datetime(2024, 1, 1)
 
@@ -54,9 +54,15 @@ def test_upsert_survives_restarts_and_late_files(spark):
         seen += rows
         # a fresh start from the same checkpoint per slice, as after a lost driver
         _run(start_sales_upsert(spark, f"{source}/*", target, checkpoint))
-        got = sorted((tuple(r) for r in read_upserted(spark, target).collect()),
-                     key=lambda r: (r[0] is None, r[0] or ""))
-        assert got == [tuple(r) for r in _first_by_position(seen)]
+        want = [tuple(r) for r in _first_by_position(seen)]
+        assert _upserted(spark, target) == want
+        if i >= 1:  # snapshots mid-way and at the end: readers merge the latest with later batches
+            assert compact_upserted(spark, target) is not None
+            assert _upserted(spark, target) == want
+
+
+def _upserted(spark, target):
+    return sorted((tuple(r) for r in read_upserted(spark, target).collect()), key=lambda r: (r[0] is None, r[0] or ""))
 
 
 def _clean_rows(spark, months_and_revenue):
@@ -80,9 +86,16 @@ def test_month_totals_follow_late_sales(spark):
         part.coalesce(1).write.parquet(f"{source}/{i:04d}")
         everything = part if everything is None else everything.unionByName(part)
         _run(start_monthly_revenue(spark, f"{source}/*", target, checkpoint))
-        got = {r["sale_month"]: (r["gross_revenue"], r["sales"]) for r in read_month_totals(spark, target).collect()}
         want = {r["sale_month"]: (float(r["gross_revenue"]) if r["gross_revenue"] is not None else None, r["sales"])
                 for r in month_totals(everything).collect()}
+        got = _months(spark, target)
         assert got == want
+        if i >= 1:  # snapshots mid-way (then a late sale for a month it covers) and at the end
+            assert compact_month_totals(spark, target) is not None
+            assert _months(spark, target) == want
     assert got["2024-01"] == (float(Decimal("10.2")), 3)
     assert everything.filter(F.col("sale_month").isNull()).count() == 1
+
+
+def _months(spark, target):
+    return {r["sale_month"]: (r["gross_revenue"], r["sales"]) for r in read_month_totals(spark, target).collect()}

@@ -4,16 +4,25 @@ Month totals live in Spark's checkpointed state; no watermark is set, so a late
 still updates its own month.  Sums are taken as decimals, so totals do not depend on
 how the stream was cut into batches.  Each batch writes the months it changed to a
 folder named by the batch id; readers take each month's row from the latest batch.
+``compact_month_totals`` snapshots the totals so readers skip the folders it covers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyledger.plans.sales import CLEAN_SCHEMA
 from tidyledger.session import join_path
+from tidyledger.streaming.changes import compact, read_changes
+
+
+MONTH_SCHEMA = T.StructType([
+    T.StructField("sale_month", T.StringType()), T.StructField("gross_revenue", T.DecimalType(38, 6)),
+    T.StructField("sales", T.LongType()),
+])
 
 
 def month_totals(sales: DataFrame) -> DataFrame:
@@ -41,8 +50,17 @@ def start_monthly_revenue(spark: SparkSession, source: str, target: str, checkpo
 
 def read_month_totals(spark: SparkSession, target: str) -> DataFrame:
     """Current totals: per month, the row written by the latest batch."""
-    changes = spark.read.parquet(join_path(target, "changes"))
-    latest = F.max_by(F.struct("gross_revenue", "sales"), F.col("batch_id"))
-    return changes.groupBy("sale_month").agg(latest.alias("_t")).select(
-        "sale_month", F.col("_t.gross_revenue").cast("double").alias("gross_revenue"),
-        F.col("_t.sales").cast("bigint").alias("sales"))
+    latest = _latest_per_month(read_changes(spark, target, MONTH_SCHEMA))
+    return latest.select("sale_month", F.col("gross_revenue").cast("double").alias("gross_revenue"),
+                         F.col("sales").cast("bigint").alias("sales"))
+
+
+def compact_month_totals(spark: SparkSession, target: str) -> int | None:
+    """Snapshot the month totals so readers skip the change folders it covers."""
+    return compact(spark, target, MONTH_SCHEMA, _latest_per_month)
+
+
+def _latest_per_month(rows: DataFrame) -> DataFrame:
+    """Per month, the row written by the latest batch (with its batch_id)."""
+    latest = F.max_by(F.struct("gross_revenue", "sales", "batch_id"), F.col("batch_id"))
+    return rows.groupBy("sale_month").agg(latest.alias("_t")).select("sale_month", "_t.*")

@@ -7,6 +7,8 @@ their own folder named by the batch id, overwritten if the batch is replayed, so
 restart neither loses nor duplicates anything.  Readers take, per transaction, the
 record with the smallest position over all change folders (merge on read); that is
 the latest change, since a record is only replaced by one with an earlier position.
+``compact_upserted`` snapshots the table so readers skip the folders it covers
+(``streaming.changes``).
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyledger.session import join_path
+from tidyledger.streaming.changes import compact, read_changes
 from tidyledger.sources.feeds import SALES_FEED
 
 RECORD_SCHEMA = T.StructType(list(SALES_FEED.fields) + [
@@ -57,5 +60,14 @@ def start_sales_upsert(spark: SparkSession, source: str, target: str, checkpoint
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The target table: one row per txn_id with its first record."""
-    changes = spark.read.schema(RECORD_SCHEMA).parquet(join_path(target, "changes"))
-    return first_records(changes.select(*RECORD_COLUMNS))
+    return first_records(read_changes(spark, target, RECORD_SCHEMA).select(*RECORD_COLUMNS))
+
+
+def compact_upserted(spark: SparkSession, target: str) -> int | None:
+    """Snapshot the target table so readers skip the change folders it covers."""
+    def merge(rows: DataFrame) -> DataFrame:
+        keyed = rows.groupBy(F.col("txn_id").alias("_key")).agg(F.min_by(
+            F.struct(*[F.col(c) for c in RECORD_COLUMNS], "batch_id"),
+            F.struct(*[F.col(c) for c in POSITION])).alias("_row"))
+        return keyed.select("_row.*")
+    return compact(spark, target, RECORD_SCHEMA, merge)
