@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.operators.scalars import with_scalars
-from tidyledger.operators.sizing import attach_stats, materialize
+from tidyledger.operators.sizing import attach_stats
 
 DEFAULT_ACCURACY = 100_000
 
@@ -55,7 +55,7 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float], by:
         *by, "_n",
         F.array(*[F.col("_min") if lows[j] == 0.0 else F.col("_b")[j] for j in range(k)]).alias("_lo"),
         F.array(*[F.col("_max") if highs[j] == 1.0 else F.col("_b")[k + j] for j in range(k)]).alias("_hi"))
-    joined = attach_stats(base, stats, by) if by else with_scalars(base, materialize(stats))
+    joined = attach_stats(base, stats, by) if by else with_scalars(base, stats)
     v, j = F.col("_v"), F.col("_j")
     lo_j, hi_j = F.element_at(F.col("_lo"), j + 1), F.element_at(F.col("_hi"), j + 1)
     side = F.when(v < lo_j, -1).when(v > hi_j, 1).otherwise(0)
