@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyledger.llm import mixing, pieces, polyhash, simhash, slots, toxicity
+from tidyledger.llm import (
+    embeddings,
+    interpolation,
+    mixing,
+    pieces,
+    polyhash,
+    simhash,
+    slots,
+    surrogates,
+    toxicity,
+)
 from tidyledger.session import join_path, shared_dir
 
 SHARDS = 16
@@ -84,3 +95,21 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     decoded = pieces.decode_texts(encoded, model)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
                           F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates under the same label and their smallest id."""
+    return embeddings.near_duplicates(read(spark, folder, "embeddings"), least_cosine=0.98)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data.  Without a key each run draws a
+    fresh one, so that surrogates of different runs cannot be linked."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key or secrets.token_bytes(32))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a bigram model trained on all documents outside fold 1."""
+    scored = interpolation.score_texts(read(spark, folder, "documents"), fold() != 1)
+    return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
