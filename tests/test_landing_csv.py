@@ -78,3 +78,19 @@ def test_malformed_lines_are_quarantined(spark):
     assert [(r.txn_id, r.city, r.shipping_cost) for r in rows] == [("T1", "Cali, V", None)]
     reasons = {r.line_no: r.reason for r in parsed.quarantine.collect()}
     assert reasons == {3: "bad_quantity", 4: "field_count", 6: "bad_unit_price"}
+
+
+def test_quotes_headers_and_marks(spark):
+    header = ",".join(HEADER)
+    good = "T1,P1,1/1/2024,1,2.0,3.0,4,Entregado,Cali,App"
+    lines = [  # made-up export lines
+        ("a", 1, "﻿" + header), ("a", 2, good + '"'), ("a", 3, '"' * 10_000 + good), ("a", 4, '﻿T2,"P,2"' + good[5:]),
+        ("a", 5, good.replace("Cali", "C\x01li")), ("b", 1, good), ("b", 2, good)]
+    raw = spark.createDataFrame([(f, n, bytearray(t.encode())) for f, n, t in lines], "file_name string, line_no long, raw binary")
+    parsed = parse_lines(raw)
+    rows = {(r.file_name, r.line_no): r for r in parsed.rows.collect()}
+    assert set(rows) == {("a", 2), ("a", 3), ("a", 4), ("a", 5)}
+    assert rows["a", 2].channel == "App" and rows["a", 3].txn_id == "T1"
+    assert (rows["a", 4].txn_id, rows["a", 4].sku) == ("﻿T2", "P,2") and rows["a", 5].city == "C\x01li"
+    assert {(r.file_name, r.line_no, r.reason) for r in parsed.quarantine.collect()} == {
+        ("b", 1, "missing_header"), ("b", 2, "missing_header")}

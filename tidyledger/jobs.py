@@ -21,7 +21,6 @@ from tidyledger.plans.arrivals import late_arrivals as late_arrivals_report
 from tidyledger.plans.catalog import Catalog, catalog_for
 from tidyledger.plans.file_quality import sales_quality_by_file
 from tidyledger.sources import csv_io
-from tidyledger.sources.landing_csv import parse_lines
 
 
 def _cat(spark: SparkSession, source_dir: str) -> Catalog:
@@ -46,36 +45,45 @@ def _master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- curation and integration ----------------------------------------------------
 
+def _curate(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    """The clean table; its audit log and health comparison are stored with it."""
+    cat = _cat(spark, source_dir)
+    cat.log(dataset)
+    cat.comparison(dataset)
+    return cat.curated(dataset).clean
+
+
 def curate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cat(spark, source_dir).sales().clean
+    return _curate(spark, source_dir, "sales")
 
 
 def curate_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cat(spark, source_dir).inventory().clean
+    return _curate(spark, source_dir, "inventory")
 
 
 def curate_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cat(spark, source_dir).feedback().clean
+    return _curate(spark, source_dir, "feedback")
 
 
 def build_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master table; the log of its integration steps is stored with it."""
+    _cat(spark, source_dir).master_log()
     return _master(spark, source_dir)
 
 
+def integration_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The steps that built the master table and how many sales each one affected."""
+    return _cat(spark, source_dir).master_log().select("step", "column_name", "action", "affected")
+
+
 def ingest_landing_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed rows of the raw sales CSV lines; written with their quarantine, overwriting."""
-    cat = _cat(spark, source_dir)
-    parsed = parse_lines(cat.feed("landing_lines"), cat.store)
-    cat.store.write("landing/quarantine", parsed.quarantine)
-    return cat.store.write("landing/sales", parsed.rows)
+    """Typed rows of the raw sales CSV lines; written with their quarantine."""
+    return _cat(spark, source_dir).landing().rows
 
 
 def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw CSV lines that were not loaded, with file, line and reason."""
-    cat = _cat(spark, source_dir)
-    if not cat.store.exists("landing/quarantine"):
-        ingest_landing_csv(spark, source_dir)
-    return cat.store.read("landing/quarantine")
+    return _cat(spark, source_dir).landing().quarantine
 
 
 def feedback_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,7 +115,7 @@ def export_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
         datasets[f"{n}_log"] = cat.log(n)
     for n in Q.DATASETS:
         datasets[f"{n}_health"] = _scorecard(cat).filter(F.col("dataset") == n)
-    return csv_io.export_and_verify(spark, datasets, cat.store.path("csv"))
+    return csv_io.export_and_verify(spark, datasets, cat.store.new_version("csv"))
 
 
 def _scorecard(cat: Catalog) -> DataFrame:

@@ -19,7 +19,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType(), False),
     T.StructField("column_name", T.StringType(), False),
     T.StructField("action", T.StringType(), False),
-    T.StructField("reason", T.StringType(), False),
     T.StructField("affected", T.LongType(), True),
     T.StructField("unit", T.StringType(), False),
 ])
@@ -30,7 +29,6 @@ class _Step:
     stage: str
     column: str
     action: str
-    reason: str
     count: Column
     unit: str
 
@@ -51,9 +49,9 @@ class AuditLog:
         known.update(aggregates)
         self.measures[source] = (frame, known)
 
-    def add(self, stage: str, column: str, action: str, reason: str, count: Column,
+    def add(self, stage: str, column: str, action: str, count: Column,
             unit: str = "rows") -> None:
-        self.steps.append(_Step(stage, column, action, reason, count, unit))
+        self.steps.append(_Step(stage, column, action, count, unit))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         if not self.steps:
@@ -68,7 +66,7 @@ class AuditLog:
             F.struct(
                 F.lit(i + 1).alias("step"), F.lit(s.stage).alias("stage"),
                 F.lit(s.column).alias("column_name"), F.lit(s.action).alias("action"),
-                F.lit(s.reason).alias("reason"), s.count.cast("bigint").alias("affected"),
+                s.count.cast("bigint").alias("affected"),
                 F.lit(s.unit).alias("unit"),
             ) for i, s in enumerate(self.steps)
         ])

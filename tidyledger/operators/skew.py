@@ -50,9 +50,8 @@ def split_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: list) -> Dat
     ``dim`` must hold each key at most once; then the broadcast side has at most
     ``len(hot)`` rows.  The two parts have the same columns in the same order.
     """
-    if not hot:
-        return fact.join(dim, key, "left")
     is_hot = in_list(key, hot)
-    hot_part = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, "left")
-    cold_part = fact.filter(~is_hot).join(dim.filter(~is_hot), key, "left")
+    stays = is_hot | F.col(key).isNull()  # a null key matches nothing and need not move either
+    hot_part = fact.filter(stays).join(F.broadcast(dim.filter(is_hot)), key, "left")
+    cold_part = fact.filter(~stays).join(dim.filter(~is_hot), key, "left")
     return hot_part.unionByName(cold_part)

@@ -14,16 +14,22 @@ from tidyledger.plans.feedback import curate_feedback
 from tidyledger.plans.inventory import curate_inventory
 from tidyledger.plans.master import Integrated, build_master
 from tidyledger.plans.sales import curate_sales
-from tidyledger.plans.store import TableStore, default_store
-from tidyledger.sources.feeds import read_table
+from tidyledger.plans.store import TableStore, default_store, path_state
+from tidyledger.sources.feeds import read_table, table_path
+from tidyledger.sources.landing_csv import Ingested, parse_lines
+
+
+SALES, INVENTORY, FEEDBACK = ("txn_feed", "label_map"), ("stock_feed", "label_map"), ("feedback_feed", "label_map")
 
 
 class Catalog:
+    """Each table is built on first use, and again once a feed it comes from has changed."""
+
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.store = store or default_store(spark, source_dir)
-        self._built: dict[str, object] = {}
+        self._built: dict[str, tuple[object, object]] = {}
 
     def feed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -33,49 +39,52 @@ class Catalog:
         return self.feed("label_map")
 
     def sales(self, rebuild: bool = False) -> Curated:
-        return self._get("sales", rebuild, lambda: curate_sales(
+        return self._get("sales", SALES, rebuild, lambda: curate_sales(
             self.spark, self.feed("txn_feed"), self.label_map, self.store))
 
     def inventory(self, rebuild: bool = False) -> Curated:
-        return self._get("inventory", rebuild, lambda: curate_inventory(
+        return self._get("inventory", INVENTORY, rebuild, lambda: curate_inventory(
             self.spark, self.feed("stock_feed"), self.label_map, self.store))
 
     def feedback(self, rebuild: bool = False) -> Curated:
-        return self._get("feedback", rebuild, lambda: curate_feedback(
+        return self._get("feedback", FEEDBACK, rebuild, lambda: curate_feedback(
             self.spark, self.feed("feedback_feed"), self.label_map, self.store))
 
     def master(self, rebuild: bool = False) -> Integrated:
         def build() -> Integrated:
             return build_master(self.spark, self.sales(rebuild).clean, self.inventory(rebuild).clean,
                                 self.feedback(rebuild).clean, self.store)
-        return self._get("master", rebuild, build)
+        return self._get("master", SALES + INVENTORY + FEEDBACK, rebuild, build)
+
+    def landing(self) -> Ingested:
+        """Parsed landing lines and their quarantine."""
+        return self._get("landing", ("landing_lines",), False, lambda: parse_lines(self.feed("landing_lines"), self.store))
+
+    def curated(self, dataset: str) -> Curated:
+        return {"sales": self.sales, "inventory": self.inventory, "feedback": self.feedback}[dataset]()
 
     def log(self, dataset: str) -> DataFrame:
-        """The audit log of one curation job, computed once and stored."""
-        return self._stored(f"log/{dataset}", lambda: self._curated(dataset).log)
+        """The audit log of one curation job, stored once per clean table."""
+        return self._beside(f"log/{dataset}", self.curated(dataset), lambda c: c.log)
 
     def comparison(self, dataset: str) -> DataFrame:
-        """Health before and after cleaning for one dataset, computed once and stored."""
-        return self._stored(f"health/{dataset}", lambda: self._curated(dataset).comparison)
+        """Health before and after cleaning for one dataset, stored once per clean table."""
+        return self._beside(f"health/{dataset}", self.curated(dataset), lambda c: c.compare())
 
     def master_log(self) -> DataFrame:
-        return self._stored("log/master", lambda: self.master().log)
-
-    def _curated(self, dataset: str) -> Curated:
-        return {"sales": self.sales, "inventory": self.inventory, "feedback": self.feedback}[dataset]()
-
-    def _stored(self, name: str, compute) -> DataFrame:
-        key = f"stored:{name}"
-        if key not in self._built:
-            self._built[key] = self.store.write(name, compute())
-        return self._built[key]
-
-    def _get(self, name: str, rebuild: bool, build):
-        if rebuild or name not in self._built:
-            if rebuild:
-                self._built = {k: v for k, v in self._built.items() if not k.startswith("stored:")}
-            self._built[name] = build()
-        return self._built[name]
+        return self._beside("log/master", self.master(), lambda m: m.log)
+
+    def _beside(self, name: str, owner: object, compute) -> DataFrame:
+        """A table that belongs to ``owner`` and is computed anew once that is rebuilt."""
+        if name not in self._built or self._built[name][0] is not owner:
+            self._built[name] = (owner, self.store.write(name, compute(owner)))
+        return self._built[name][1]
+
+    def _get(self, name: str, feeds: tuple[str, ...], rebuild: bool, build):
+        state = tuple(path_state(self.spark, table_path(self.source_dir, f)) for f in sorted(set(feeds)))
+        if rebuild or name not in self._built or self._built[name][0] != state:
+            self._built[name] = (state, build())
+        return self._built[name][1]
 
 
 _CATALOGS: dict[tuple[str, str], Catalog] = {}

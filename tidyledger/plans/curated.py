@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,9 @@ from pyspark.sql import DataFrame
 
 @dataclass
 class Curated:
-    """A clean table with its audit log and its health before and after cleaning."""
+    """A clean table with its audit log and the comparison of its health before and after
+    cleaning.  The comparison reads both tables several times, so it is made on request."""
 
     clean: DataFrame
     log: DataFrame
-    before: DataFrame
-    after: DataFrame
-    comparison: DataFrame
+    compare: Callable[[], DataFrame]

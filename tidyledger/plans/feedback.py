@@ -99,28 +99,20 @@ def feedback_audit(raw: DataFrame, stage: DataFrame, clean: DataFrame) -> AuditL
     log = AuditLog()
     log.measure("raw", raw, raw_rows=F.count(F.lit(1)))
     log.measure("stage", stage, stage_rows=F.count(F.lit(1)),
-                rating_flagged=F.count_if("product_rating_imputed"), age_flagged=F.count_if("customer_age_imputed"),
+                rating_flagged=F.count_if("product_rating_imputed"), age_filled=F.count_if(F.col("customer_age").isNull()),
                 recommends_null=F.count_if("_recommends_null"), ticket_unmapped=F.count_if("_ticket_unmapped"),
                 placeholders=F.count_if("_comment_placeholder"))
     log.measure("clean", clean, clean_rows=F.count(F.lit(1)), unreliable=F.count_if(~F.col("reliable")))
     c = F.col
-    log.add("cleaning", "feedback_id", "drop duplicate rows, then repeated feedback_id keeping the first by file position",
-            "one form counted twice would bias the NPS", c("raw_rows") - c("stage_rows"))
-    log.add("cleaning", "product_rating", "out of range 1-5 or null rating imputed with the median",
-            "values such as 45 or 99 are capture errors", c("rating_flagged"))
-    log.add("cleaning", "customer_age", "implausible ages above 100 to null, impute with the median",
-            "an age of 195 is not plausible", c("age_flagged"))
-    log.add("cleaning", "recommends", f"map to Si, No or Talvez; anything else labelled {L.NO_ANSWER}",
-            "a missing answer is itself a finding", c("recommends_null"))
-    log.add("cleaning", "ticket_open", "normalise mixed encodings to a boolean by the first character",
-            "broken accents must not lose tickets", c("ticket_unmapped"))
-    log.add("cleaning", "comment_text", f"placeholders and nulls labelled {L.NO_COMMENT}",
-            "N/A, --- and nulls all mean no comment", c("placeholders"))
-    log.add("features", "nps_segment", "segment NPS: Promotor >= 50, Pasivo >= 0, else Detractor",
-            "readable satisfaction segments", c("clean_rows"))
-    log.add("features", "mean_rating", "mean of the non-null product and logistics ratings",
-            "one experience indicator", c("clean_rows"))
-    log.add("features", "reliable", "true when no repair flag is set", "separates observed from repaired rows",
+    log.add("cleaning", "feedback_id", "drop duplicate rows, then repeated feedback_id keeping the first by file position", c("raw_rows") - c("stage_rows"))
+    log.add("cleaning", "product_rating", "out of range 1-5 or null rating imputed with the median", c("rating_flagged"))
+    log.add("cleaning", "customer_age", "implausible ages above 100 to null, impute with the median", c("age_filled"))
+    log.add("cleaning", "recommends", f"map to Si, No or Talvez; anything else labelled {L.NO_ANSWER}", c("recommends_null"))
+    log.add("cleaning", "ticket_open", "normalise mixed encodings to a boolean by the first character", c("ticket_unmapped"))
+    log.add("cleaning", "comment_text", f"placeholders and nulls labelled {L.NO_COMMENT}", c("placeholders"))
+    log.add("features", "nps_segment", "segment NPS: Promotor >= 50, Pasivo >= 0, else Detractor", c("clean_rows"))
+    log.add("features", "mean_rating", "mean of the non-null product and logistics ratings", c("clean_rows"))
+    log.add("features", "reliable", "true when no repair flag is set",
             c("unreliable"))
     return log
 
@@ -131,7 +123,5 @@ def curate_feedback(spark: SparkSession, raw: DataFrame, label_map: DataFrame, s
     stage = store.write("stage/feedback", stage_feedback(raw, label_map))
     clean = store.write("feedback", fill_feedback(stage, accuracy))
     spec = feedback_health_spec(label_map)
-    before = health_score(raw.select(*DATA), spec)
-    after = health_score(clean, spec)
     log = feedback_audit(raw, stage, clean).to_frame(spark)
-    return Curated(clean, log, before, after, compare_health(before, after))
+    return Curated(clean, log, lambda: compare_health(health_score(raw.select(*DATA), spec), health_score(clean, spec)))

@@ -115,20 +115,14 @@ def master_audit(joined: DataFrame, master: DataFrame) -> AuditLog:
     log.measure("master", master, rows=F.count(F.lit(1)), orphans=F.count_if("is_orphan"),
                 with_feedback=F.count_if("has_feedback"), cost_imputed=F.count_if("unit_cost_imputed"))
     c = F.col
-    log.add("integration", "sku", "left join sales to inventory; unmatched sales flagged is_orphan",
-            "every sale is kept even when its SKU is not catalogued", c("orphans"))
-    log.add("integration", "txn_id", "left join feedback rolled up per sale",
-            "feedback is a voluntary sample; its absence stays visible", c("with_feedback"))
-    log.add("features", "margin, unit_margin, margin_pct", "price minus cost, times quantity",
-            "line-level margin consistent with gross revenue", c("rows"))
-    log.add("features", "unit_cost", "missing cost estimated from the median known margin",
-            "orphan sales stay in the profitability analysis, flagged", c("cost_imputed"))
-    log.add("features", "sla_gap", "delivery days minus the promised days, as the promise gap",
-            "business name for the delivery gap", c("rows"))
-    log.add("features", "revenue_at_risk", "gross revenue of orphan sales", "revenue without catalogue backing",
+    log.add("integration", "sku", "left join sales to inventory; unmatched sales flagged is_orphan", c("orphans"))
+    log.add("integration", "txn_id", "left join feedback rolled up per sale", c("with_feedback"))
+    log.add("features", "margin", "price minus cost, times quantity", c("rows"))
+    log.add("features", "unit_cost", "missing cost estimated from the median known margin", c("cost_imputed"))
+    log.add("features", "sla_gap", "delivery days minus the promised days, as the promise gap", c("rows"))
+    log.add("features", "revenue_at_risk", "gross revenue of orphan sales",
             c("orphans"))
-    log.add("features", "category_ticket_rate", "share of the category's sales with a ticket",
-            "service friction per category", c("rows"))
+    log.add("features", "category_ticket_rate", "share of the category's sales with a ticket", c("rows"))
     return log
 
 
@@ -142,5 +136,5 @@ def build_master(spark: SparkSession, sales: DataFrame, inventory: DataFrame, fe
     """
     joined = store.write("stage/master", join_sources(sales, inventory, feedback))
     assert_same_count(joined, sales, "master after joins")
-    master = store.write("master", derive_master(joined, accuracy), partition_by=["sale_month"])
+    master = store.write("master", derive_master(joined, accuracy).hint("rebalance", "sale_month"), partition_by=["sale_month"])
     return Integrated(master, master_audit(joined, master).to_frame(spark))

@@ -96,15 +96,6 @@ def health_report(feeds: dict[str, DataFrame], label_map: DataFrame) -> DataFram
     return _union({n: health_score(df, specs[n]) for n, df in raw_data(feeds).items()})
 
 
-def quality_scorecard(curated: dict[str, Curated]) -> DataFrame:
-    return _union({n: c.comparison for n, c in curated.items()}).select(
-        "dataset", "metric", "before", "after", "delta")
-
-
-def audit_trail(curated: dict[str, Curated]) -> DataFrame:
-    return classified_logs({n: c.log for n, c in curated.items()})
-
-
 def classified_logs(logs: dict[str, DataFrame]) -> DataFrame:
     """The cleaning logs of the three jobs stacked under a dataset label, each step
     classed as removal, outlier or imputation (else transformation)."""

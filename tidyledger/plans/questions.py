@@ -15,6 +15,7 @@ from tidyledger.functions.numeric import count_true, ratio
 from tidyledger.functions.stats import median, safe_corr, safe_intercept, safe_slope
 from tidyledger.operators.rank import flag_first, ranked, top_k
 from tidyledger.operators.scalars import with_scalars
+from tidyledger.operators.sizing import materialize
 
 ONLINE = "Online"
 CONCENTRATION = 1.3
@@ -199,6 +200,8 @@ def stock_nps_quadrant(master: DataFrame, drop_without_nps: bool = False) -> Dat
         F.avg("nps").alias("mean_nps"), F.avg("margin_pct").alias("mean_margin_pct"))
     if drop_without_nps:
         agg = agg.filter(F.col("mean_nps").isNotNull())
+    # Means are computed once and compared rounded: the median category must equal its own mean.
+    agg = materialize(agg.withColumns({c: F.round(c, 9) for c in ("mean_reorder_ratio", "mean_nps", "mean_margin_pct")}))
     medians = agg.agg(median("mean_reorder_ratio").alias("_ratio_median"),
                       median("mean_nps").alias("_nps_median"))
     paradox = F.coalesce((F.col("mean_reorder_ratio") >= F.col("_ratio_median"))

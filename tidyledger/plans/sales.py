@@ -150,45 +150,34 @@ def sales_audit(raw: DataFrame, stage: DataFrame, clean: DataFrame) -> AuditLog:
                 dates_given=F.count("_date_raw"), dates_parsed=F.count("sale_date"),
                 sku_before=F.count_distinct("_sku_raw"), sku_after=F.count_distinct("sku"),
                 city_before=F.count_distinct("_city_raw"), city_after=F.count_distinct("city"),
-                city_invalid=F.count_if("city_invalid"), qty_flagged=F.count_if("quantity_imputed"),
+                city_invalid=F.count_if("city_invalid"), qty_filled=F.count_if(F.col("quantity").isNull()),
                 ship_null=F.count_if("shipping_cost_imputed"), status_null=F.count_if("_status_null"),
-                days_flagged=F.count_if("delivery_days_imputed"))
+                days_flagged=F.count_if("delivery_days_imputed"),
+                days_filled=F.count_if(F.col("delivery_days").isNull()))
     log.measure("clean", clean, clean_rows=F.count(F.lit(1)), late=F.count_if("is_late"),
                 unreliable=F.count_if(~F.col("reliable")))
     c = F.col
     log.add("cleaning", "txn_id", "drop duplicate rows, then repeated txn_id keeping the first by file position",
-            "a transaction is the unit of revenue; a repeated record would count it twice",
             c("raw_rows") - c("stage_rows"))
-    log.add("cleaning", "sale_date", "parse d/m/yyyy, else yyyy-mm-dd; unparseable to null",
-            "dates drive the calendar features and the age of each sale", c("dates_given") - c("dates_parsed"))
-    log.add("features", "sale_year, sale_month, sale_quarter", "derive calendar labels",
-            "seasonality and month filters", c("stage_rows"))
-    log.add("cleaning", "sku", "trim and upper-case the key",
-            "the join key must match the catalogue exactly", c("sku_before") - c("sku_after"), "distinct values")
-    log.add("cleaning", "city", "map spelling variants to canonical names",
-            "one city must not split into several groups", c("city_before") - c("city_after"), "distinct values")
-    log.add("cleaning", "city", "channel names in the city column set to null and flagged",
-            "a sales channel is not a destination", c("city_invalid"))
-    log.add("cleaning", "quantity", "negative sentinel to null, impute with the median",
-            "the -5 sentinel means not recorded, not a return", c("qty_flagged"))
-    log.add("cleaning", "shipping_cost", "impute nulls with the channel median, then the overall median",
-            "shipping costs differ by channel; the median resists freight outliers", c("ship_null"))
-    log.add("cleaning", "ship_status", f"missing status labelled {L.STATUS_UNKNOWN}, then title case",
-            "a missing status is a finding, not a guess", c("status_null"))
-    log.add("cleaning", "delivery_days", "negative and 999 sentinel values to null and flagged",
-            "999 means unknown, not slow", c("days_flagged"))
-    log.add("cleaning", "delivery_days", "impute with the city median, then the overall median",
-            "delivery time depends on geography", c("days_flagged"))
-    log.add("features", "gross_revenue", "quantity times unit price", "revenue base", c("clean_rows"))
-    log.add("features", "net_revenue", "gross revenue minus shipping cost", "revenue net of freight",
+    log.add("cleaning", "sale_date", "parse d/m/yyyy, else yyyy-mm-dd; unparseable to null", c("dates_given") - c("dates_parsed"))
+    log.add("features", "sale_year, sale_month, sale_quarter", "derive calendar labels", c("stage_rows"))
+    log.add("cleaning", "sku", "trim and upper-case the key", c("sku_before") - c("sku_after"), "distinct values")
+    log.add("cleaning", "city", "map spelling variants to canonical names", c("city_before") - c("city_after"), "distinct values")
+    log.add("cleaning", "city", "channel names in the city column set to null and flagged", c("city_invalid"))
+    log.add("cleaning", "quantity", "negative sentinel to null, impute with the median", c("qty_filled"))
+    log.add("cleaning", "shipping_cost", "impute nulls with the channel median, then the overall median", c("ship_null"))
+    log.add("cleaning", "ship_status", f"missing status labelled {L.STATUS_UNKNOWN}, then title case", c("status_null"))
+    log.add("cleaning", "delivery_days", "negative and 999 sentinel values to null and flagged", c("days_flagged"))
+    log.add("cleaning", "delivery_days", "impute with the city median, then the overall median", c("days_filled"))
+    log.add("features", "gross_revenue", "quantity times unit price", c("clean_rows"))
+    log.add("features", "net_revenue", "gross revenue minus shipping cost",
             c("clean_rows"))
-    log.add("features", "shipping_pct", "shipping cost as percent of gross revenue", "freight weight per sale",
+    log.add("features", "shipping_pct", "shipping cost as percent of gross revenue",
             c("clean_rows"))
-    log.add("features", "is_late, sla_gap", f"compare delivery days with the {L.SLA_DAYS}-day promise",
-            "late-delivery indicator", c("late"))
-    log.add("features", "sale_age_days", "days from each sale to the latest sale", "age of each sale",
+    log.add("features", "is_late, sla_gap", f"compare delivery days with the {L.SLA_DAYS}-day promise", c("late"))
+    log.add("features", "sale_age_days", "days from each sale to the latest sale",
             c("clean_rows"))
-    log.add("features", "reliable", "true when no repair flag is set", "separates observed from repaired rows",
+    log.add("features", "reliable", "true when no repair flag is set",
             c("unreliable"))
     return log
 
@@ -203,7 +192,5 @@ def curate_sales(spark: SparkSession, raw: DataFrame, label_map: DataFrame, stor
     stage = store.write("stage/sales", stage_sales(raw, label_map))
     clean = store.write("sales", fill_sales(stage, null_group, accuracy))
     spec = sales_health_spec(label_map)
-    before = health_score(raw.select(*DATA), spec)
-    after = health_score(clean, spec)
     log = sales_audit(raw, stage, clean).to_frame(spark)
-    return Curated(clean, log, before, after, compare_health(before, after))
+    return Curated(clean, log, lambda: compare_health(health_score(raw.select(*DATA), spec), health_score(clean, spec)))

@@ -9,14 +9,30 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.session import join_path, shared_dir
 
 
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and modification time of a table's path, which change when it is rewritten."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = files.getContentSummary(jvm_path)
+    return content.getLength(), content.getFileCount(), files.getFileStatus(jvm_path).getModificationTime()
+
+
 class TableStore:
-    """Parquet tables under one root folder, overwritten on each write."""
+    """Parquet tables under one root folder.
+
+    Every write goes to a version folder of its own, which Spark marks with ``_SUCCESS`` once it
+    is complete.  So frames that read an earlier version stay readable, and applications that
+    share the root never touch each other's files.  Old versions are left for the owner of the
+    folder to expire.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -25,25 +41,13 @@ class TableStore:
     def path(self, name: str) -> str:
         return join_path(self.root, name)
 
+    def new_version(self, name: str) -> str:
+        return join_path(self.path(name), f"version={time.time_ns()}-{uuid.uuid4().hex}")
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        columns = df.columns
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name).select(*columns)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def exists(self, name: str) -> bool:
-        path = self.path(name)
-        if "://" not in path or path.startswith("file:"):
-            return os.path.exists(os.path.join(path.removeprefix("file:"), "_SUCCESS"))
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(join_path(path, "_SUCCESS"))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        path = self.new_version(name)
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        return self.spark.read.option("basePath", path).parquet(path).select(*df.columns)
 
 
 def default_store(spark: SparkSession, source_dir: str) -> TableStore:

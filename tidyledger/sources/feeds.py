@@ -56,10 +56,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def table_path(source_dir: str, name: str) -> str:
+    return join_path(source_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet``; feeds are checked against their declared
     columns so that a missing column fails at once rather than deep in a job."""
-    df = spark.read.parquet(join_path(source_dir, f"{name}.parquet"))
+    df = spark.read.parquet(table_path(source_dir, name))
     if name in FEEDS:
         schema, extra = FEEDS[name]
         wanted = [f.name for f in schema.fields] + extra

@@ -18,9 +18,8 @@ from tidyledger.sources.feeds import SALES_FEED, spread
 HEADER = [f.name for f in SALES_FEED.fields]
 # Exact field values read as missing.
 NULL_TOKENS = ["", "N/A", "NA", "n/a", "null", "NULL", "nan", "NaN", "None"]
-# A comma followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stand in for a comma inside quotes, and for the mark itself where a line holds it.
+QUOTED_COMMA, PLAIN_MARK = "\x01,", "\x01."
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_FIELDS = ["quantity", "delivery_days"]
@@ -53,13 +52,26 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     """Lines as text in their file's encoding, without byte-order mark or carriage return."""
     enc = file_encodings(lines)
     text = F.when(F.col("utf8"), F.decode(F.col("raw"), "UTF-8")).otherwise(F.decode(F.col("raw"), "ISO-8859-1"))
-    text = F.regexp_replace(F.regexp_replace(text, r"^\uFEFF", ""), "\r$", "")
+    mark = F.when(F.col("utf8"), F.lit("\uFEFF")).otherwise(F.lit("\u00EF\u00BB\u00BF"))
+    text = F.when((F.col("line_no") == 1) & F.startswith(text, mark), F.substr(text, F.length(mark) + 1)).otherwise(text)
+    text = F.regexp_replace(text, "\r$", "")
     return lines.join(enc, "file_name").select("file_name", "line_no", "has_header", text.alias("line"))
 
 
-def _clean_field(raw: Column) -> Column:
-    """Drop double quotes; a null token becomes null."""
-    unquoted = F.regexp_replace(raw, '"', "")
+def split_fields(line: Column) -> Column:
+    """The fields of a CSV line, without their double quotes.
+
+    Pieces between quotes alternate between outside and inside, so each is visited once
+    however many quotes a line has; after an unpaired last quote all is inside.
+    """
+    pieces = F.split(F.replace(line, F.lit("\x01"), F.lit(PLAIN_MARK)), '"', -1)
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(QUOTED_COMMA))).otherwise(p))
+    fields = F.split(F.array_join(marked, ""), "(?<!\x01),", -1)
+    return F.transform(fields, lambda f: F.replace(F.replace(f, F.lit(QUOTED_COMMA), F.lit(",")), F.lit(PLAIN_MARK), F.lit("\x01")))
+
+
+def _clean_field(unquoted: Column) -> Column:
+    """A null token becomes null."""
     return F.when(unquoted.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(unquoted)
 
 
@@ -71,10 +83,10 @@ def parse_lines(lines: DataFrame, store=None) -> Ingested:
     when its field count differs from the header's, or when an integer or numeric
     field does not parse.  Text fields are kept verbatim, sentinels included.
     """
-    data = decoded_lines(spread(lines)).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = decoded_lines(spread(lines)).filter(((F.col("line_no") > 1) | ~F.col("has_header")) & (F.col("line") != ""))
     # The fields come out of a generator, so later filters on them cannot be rewritten
     # into copies of the split expression: each line is split exactly once.
-    parsed = F.struct(F.transform(F.split(F.col("line"), FIELD_SPLIT, -1), _clean_field).alias("_fields"))
+    parsed = F.struct(F.transform(split_fields(F.col("line")), _clean_field).alias("_fields"))
     split = data.select("file_name", "line_no", "line", "has_header", F.inline(F.array(parsed)))
     fields = split.select("file_name", "line_no", "line", "has_header", F.size("_fields").alias("_n"),
                           *[F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(HEADER)])
