@@ -41,7 +41,7 @@ NUMBERS = re.compile(r"[+(]?\d[\d ().-]{5,}\d")
 IP = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")
 CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)")
 PHONE = re.compile(r"(?<!\d)(?:\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)")
-NAME = re.compile(r"\b(" + "|".join(t for ts in TITLES.values() for t in ts) + r")\b\.? +([^\W\d_a-zа-я][^\W\d_]+)(?: +([^\W\d_a-zа-я][^\W\d_]+))?")
+NAME = re.compile(r"\b(" + "|".join(t for ts in TITLES.values() for t in ts) + r")\b\.? +([^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)*)(?: +([^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)*))?")
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 
 Entity = tuple[str, str]
