@@ -78,25 +78,27 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300, rate: float = 0.1
     standard deviations from that of all texts, get a weight.  Without both labels the share of toxic texts
     is all there is to learn."""
     parts, sentences, before = [], 0, 0
+    weights, found, toxic = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
     for data, offsets in slices(texts):
         feature, sentence, first = sentence_words(data, offsets)
-        parts.append((feature, sentence + sentences, np.searchsorted(offsets, first, "right") - 1 + before))
+        text = np.searchsorted(offsets, first, "right") - 1 + before
+        holder, held = np.divmod(np.unique(text[sentence] * (1 << FEATURE_BITS) + feature), 1 << FEATURE_BITS)
+        np.add.at(found, held, 1)
+        np.add.at(toxic, held, labels[holder])
+        parts.append((feature.astype(np.int32), (sentence + sentences).astype(np.int32), text))
         sentences, before = sentences + len(first), before + len(offsets) - 1
-    weights = np.zeros(1 << FEATURE_BITS)
     if not sentences or labels.min() == labels.max():
         return SentenceModel(weights, 5.0 if len(labels) and labels.min() == 1 else -20.0)
-    feature, sentence, text = (np.concatenate(x) for x in zip(*parts, strict=True))
-    pairs = np.unique(text[sentence] * (1 << FEATURE_BITS) + feature)
-    holder, held = np.divmod(pairs, 1 << FEATURE_BITS)
-    found, toxic = np.bincount(held, minlength=len(weights)), np.bincount(held, labels[holder], len(weights))
     share = labels.mean()
     z = (toxic - found * share) / np.sqrt(np.maximum(found, 1) * share * (1 - share))
-    keep = ((found >= least_texts) & (np.abs(z) >= least_z))[feature]
-    used = np.unique(sentence)
+    keep = (found >= least_texts) & (np.abs(z) >= least_z)
+    used = np.unique(np.concatenate([np.unique(p[1]) for p in parts]))
+    text = np.concatenate([p[2] for p in parts])
+    feature, sentence = (np.concatenate([p[i][keep[p[0]]] for p in parts]) for i in (0, 1))
     place = np.full(sentences, -1)
     place[used] = np.arange(len(used))
-    text, (names, column) = text[used], np.unique(feature[keep], return_inverse=True)
-    row = place[sentence[keep]]
+    text, (names, column) = text[used], np.unique(feature, return_inverse=True)
+    row = place[sentence]
     w, bias = np.zeros(len(names)), float(np.log(share * len(labels) / len(used)))
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
