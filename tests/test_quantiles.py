@@ -10,9 +10,9 @@ from tidyledger.operators.quantiles import exact_median, exact_quantiles
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
 
-def _check(spark, rows, accuracy):
+def _check(spark, rows, buckets):
     df = spark.createDataFrame(rows, "g string, v double")
-    ours = {r.g: r.q for r in exact_quantiles(df, "v", PROBS, ["g"], accuracy).collect()}
+    ours = {r.g: r.q for r in exact_quantiles(df, "v", PROBS, ["g"], buckets=buckets).collect()}
     ref = {r.g: r.q for r in df.filter(F.col("g").isNotNull() & F.col("v").isNotNull()).groupBy("g").agg(
         F.percentile("v", F.array(*[F.lit(p) for p in PROBS])).alias("q")).collect()}
     assert set(ours) == set(ref)
@@ -26,10 +26,23 @@ def test_matches_percentile_with_ties_nulls_and_small_groups(spark):
     rows += [("b", rnd.random() * 1000) for _ in range(5000)]                 # continuous
     rows += [("c", 3.0)] + [("d", 1.0), ("d", 2.0)] + [("e", None), ("e", 4.0)]
     rows += [(None, 1.0), ("f", None)]
-    _check(spark, rows, accuracy=100)      # coarse brackets exercise the walk
-    _check(spark, rows, accuracy=10_000)
+    _check(spark, rows, buckets=16)        # few buckets take several passes
+    _check(spark, rows, buckets=4096)
+
+
+def test_matches_percentile_on_skewed_and_extreme_values(spark):
+    rnd = random.Random(8)
+    rows = [("skew", 10.0 ** rnd.randint(-6, 9)) for _ in range(300)]
+    rows += [("ends", x) for x in (-1.7e308, -1.0, 0.0, -0.0, 5e-324, 1.0, 1.7e308)]
+    rows += [("constant", 2.5)] * 50
+    _check(spark, rows, buckets=4096)
 
 
 def test_global_median(spark):
     df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 10]], "v double")
     assert exact_median(df, "v").collect()[0].median == 2.5
+
+
+def test_no_values_give_null(spark):
+    df = spark.createDataFrame([(None,), (float("nan"),)], "v double")
+    assert exact_quantiles(df, "v", [0.25, 0.5]).collect()[0].q == [None, None]

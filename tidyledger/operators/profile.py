@@ -41,14 +41,18 @@ def duplicate_profile(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row: rows, duplicate_rows (rows minus distinct rows, nulls equal),
     duplicate_keys (rows minus distinct keys) and duplicate_pct (the larger of the two
     over rows, in percent).  Without a key both counts are the row duplicates."""
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    out = with_scalars(rows, distinct)
+    # Rows shuffle as a key and a 128-bit digest; null flags tell (a, null) from (null, a).
+    cells = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    digest = F.struct(F.xxhash64(*cells).alias("a"), F.xxhash64(F.lit(1), *cells).alias("b"))
+    by_row = df.select(F.struct(*(key or [])).alias("_key") if key else F.lit(0).alias("_key"), digest.alias("_row"))
+    by_row = by_row.groupBy("_key", "_row").agg(F.count(F.lit(1)).alias("_copies"))
     if key:
-        keys = df.select(*key).distinct().agg(F.count(F.lit(1)).alias("_keys"))
-        out = with_scalars(out, keys)
+        by_row = by_row.groupBy("_key").agg(F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_different"))
+        different = F.sum("_different")
     else:
-        out = out.withColumn("_keys", F.col("_distinct"))
+        different = F.count(F.lit(1))
+    out = by_row.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+                     F.coalesce(different, F.lit(0)).alias("_distinct"), F.count(F.lit(1)).alias("_keys"))
     r = _non_empty(F.col("rows"))
     dup_rows = (F.col("rows") - F.col("_distinct")).alias("duplicate_rows")
     dup_keys = (F.col("rows") - F.col("_keys")).alias("duplicate_keys")

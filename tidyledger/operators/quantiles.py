@@ -3,114 +3,88 @@
 Spark's exact ``percentile`` keeps one counter per distinct value of a group in one
 task, which is fine for quantities, days or prices in cents but not for ratios whose
 distinct values grow with the data.  This operator finds the same interpolated
-quantiles in two passes over the values, none of which holds more than a thin slice:
-
-1. per group, the count and approximate quantiles just below and above each target
-   (``percentile_approx``; its rank error is at most ``count / accuracy``);
-2. per group and target, in one aggregate, the number of values below the bracket,
-   its nearest neighbours outside it, and the distinct values inside the bracket
-   with their counts (ties collapse to one entry; values outside the bracket
-   collapse into two cells per target before the shuffle);
-3. a walk over the sorted in-bracket counts to the exact order statistics, then
-   linear interpolation as in ``percentile``.
-
-The per-group brackets are materialised once and joined back to the values by
-broadcast when the groups are few (``operators.sizing``), so no group's values meet
-on one reducer.  A bracket holds about ``8 * count / accuracy`` values; choose ``accuracy`` so that
-this fits a task (1e5 up to about 1e10 values per group).  A bracket that misses its
-target, which the approximation bound rules out, raises an error instead of
-returning a wrong value.
+quantiles by narrowing ranges of values:
+
+1. per group, the number of values, the least and the greatest;
+2. the range is cut into ``buckets`` parts of equal width, and the values in each are
+   counted; only the parts that hold a wanted rank are kept, tightened to their own
+   least and greatest value;
+3. step 2 repeats inside the kept parts until each holds a single distinct value.
+
+Every pass combines on the map side: a task sends at most one row per group and bucket,
+and no task ever receives the values themselves, however many there are.  A pass divides
+the spread by ``buckets``, so two or three passes do for ordinary measures.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.operators.scalars import with_scalars
-from tidyledger.operators.sizing import attach_stats
+from tidyledger.operators.sizing import join_stats, materialize
 
-DEFAULT_ACCURACY = 100_000
+BUCKETS = 4096
 
 
 def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float], by: list[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY, name: str = "q") -> DataFrame:
+                    name: str = "q", buckets: int = BUCKETS) -> DataFrame:
     """Per group of ``by`` (or overall), an array ``name`` of the exact quantiles of
-    ``column`` at ``probs`` (linear interpolation, nulls skipped; null when a group
-    has no value).  Groups with a null key are left out."""
+    ``column`` at ``probs`` (linear interpolation, nulls and NaN skipped; null when there
+    is no value).  Groups with a null key are left out."""
     by = by or []
-    k = len(probs)
     value = (F.col(column) if isinstance(column, str) else column).cast("double")
-    base = df.select(*by, value.alias("_v")).filter(F.col("_v").isNotNull())
+    values = df.select(*by, value.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     for b in by:
-        base = base.filter(F.col(b).isNotNull())
-    delta = 4.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    approx = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("_b"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    stats = approx.select(
-        *by, "_n",
-        F.array(*[F.col("_min") if lows[j] == 0.0 else F.col("_b")[j] for j in range(k)]).alias("_lo"),
-        F.array(*[F.col("_max") if highs[j] == 1.0 else F.col("_b")[k + j] for j in range(k)]).alias("_hi"))
-    joined = attach_stats(base, stats, by) if by else with_scalars(base, stats)
-    v, j = F.col("_v"), F.col("_j")
-    lo_j, hi_j = F.element_at(F.col("_lo"), j + 1), F.element_at(F.col("_hi"), j + 1)
-    side = F.when(v < lo_j, -1).when(v > hi_j, 1).otherwise(0)
-    # One pass: per group, target and side of the bracket, the count and the extremes;
-    # values inside the bracket stay apart (one cell per distinct value), values outside
-    # it collapse into two cells per target on the map side.
-    cells = (joined.select(*by, "_n", "_v", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j"))
-             .groupBy(*by, "_j", side.alias("_side"), F.when(side == 0, v).alias("_iv"))
-             .agg(F.first("_n").alias("_n"), F.count(F.lit(1)).alias("_c"),
-                  F.max("_v").alias("_max"), F.min("_v").alias("_min")))
-    sd, c = F.col("_side"), F.col("_c")
-    per_target = cells.groupBy(*by, "_j").agg(
-        F.first("_n").alias("_n"),
-        F.coalesce(F.sum(F.when(sd == -1, c)), F.lit(0)).alias("_below"),
-        F.coalesce(F.sum(F.when(sd == 0, c)), F.lit(0)).alias("_inside"),
-        F.max(F.when(sd == -1, F.col("_max"))).alias("_maxb"),
-        F.min(F.when(sd == 1, F.col("_min"))).alias("_mina"),
-        F.sort_array(F.collect_list(F.when(sd == 0, F.struct(F.col("_iv").alias("_v"), c)))).alias("_vals"))
-    picked = per_target.groupBy(*by).agg(F.first("_n").alias("_n"), *[
-        F.max(F.when(j == i, F.col(f"_{part}"))).alias(f"_{part}{i}")
-        for i in range(k) for part in ("below", "inside", "maxb", "mina", "vals")])
-    return picked.select(*by, F.array(*[_pick(j, probs[j]) for j in range(k)]).alias(name))
-
-
-def exact_median(df: DataFrame, column: str | Column, by: list[str] | None = None,
-                 accuracy: int = DEFAULT_ACCURACY, name: str = "median") -> DataFrame:
-    return exact_quantiles(df, column, [0.5], by, accuracy, "_qs").select(
-        *(by or []), F.col("_qs")[0].alias(name))
-
-
-def _pick(j: int, p: float) -> Column:
-    """Interpolated quantile for target ``j`` from its bracket and neighbours."""
-    n = F.col("_n")
-    h = (n - 1).cast("double") * F.lit(p)
-    k0, k1 = F.floor(h).cast("long"), F.ceil(h).cast("long")
-    v0, v1 = _rank_value(j, k0), _rank_value(j, k1)
-    missing = (v0.isNull() | v1.isNull()) & (n > 0)
-    q = v0 + (h - k0) * (v1 - v0)
-    return F.when(missing, F.raise_error(F.lit("quantile bracket missed its target"))).otherwise(q)
-
-
-def _rank_value(j: int, rank: Column) -> Column:
-    """Value at 0-based ``rank`` of the group, if the bracket or its neighbours hold it."""
-    below, inside = F.col(f"_below{j}"), F.col(f"_inside{j}")
-    return (F.when(rank == below - 1, F.col(f"_maxb{j}"))
-            .when((rank >= below) & (rank < below + inside), _order_stat(F.col(f"_vals{j}"), rank - below))
-            .when(rank == below + inside, F.col(f"_mina{j}")))
-
-
-def _order_stat(vals: Column, r: Column) -> Column:
-    """Value at 0-based rank ``r`` inside the bracket, walking cumulative counts."""
-    init = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("double").alias("v"))
-    return F.aggregate(
-        vals, init,
-        lambda acc, x: F.struct(
-            (acc["cum"] + x["_c"]).alias("cum"),
-            F.when(acc["v"].isNull() & (r >= 0) & (r < acc["cum"] + x["_c"]), x["_v"]).otherwise(acc["v"]).alias("v")),
-        lambda acc: acc["v"])
+        values = values.filter(F.col(b).isNotNull())
+    whole = values.groupBy(*by).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.count(F.lit(1)).alias("_n"))
+    one_range = F.struct("lo", "hi", F.lit(0).cast("long").alias("before"), F.col("_n").alias("count"))
+    state = materialize(whole.select(*by, "_n", F.array(one_range).alias("_ranges")))
+    open_ranges = F.bool_or(F.exists("_ranges", lambda r: r["lo"] < r["hi"]))
+    while state.agg(open_ranges).first()[0]:
+        state = materialize(_narrow(values, state, probs, by, buckets))
+    return state.select(*by, F.array(*[_interpolate(p) for p in probs]).alias(name))
+
+
+def exact_median(df: DataFrame, column: str | Column, by: list[str] | None = None, name: str = "median") -> DataFrame:
+    return exact_quantiles(df, column, [0.5], by, "_qs").select(*(by or []), F.col("_qs")[0].alias(name))
+
+
+def _narrow(values: DataFrame, state: DataFrame, probs: list[float], by: list[str], buckets: int) -> DataFrame:
+    """``state`` with each range replaced by those of its buckets that hold a wanted rank."""
+    joined = join_stats(values, state, by) if by else with_scalars(values, state)
+    v, lo, hi = F.col("_v"), F.col("_range.lo"), F.col("_range.hi")
+    # Values outside all ranges have a null range: one cell per group, which holds no rank.
+    # The least and the greatest value always part, so each pass makes progress; where the
+    # width overflows, the undefined shares belong to the upper end.
+    share = F.nanvl(F.try_divide(v - lo, hi - lo), F.lit(1.0))
+    bucket = (F.when(v == lo, 0).when(v == hi, buckets - 1)
+              .otherwise(F.least(F.floor(share * buckets), F.lit(buckets - 1))).cast("int"))
+    cells = (joined.withColumn("_range", F.get(F.filter("_ranges", lambda r: v.between(r["lo"], r["hi"])), F.lit(0)))
+             .groupBy(*by, "_n", F.col("_range.before").alias("_before"), bucket.alias("_bucket"))
+             .agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.count(F.lit(1)).alias("count")))
+    earlier = Window.partitionBy(*by, "_before").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_before") + F.coalesce(F.sum("count").over(earlier), F.lit(0))
+    wanted = F.array(*[rank for p in probs for rank in _ranks(p)])
+    return (cells.withColumn("before", before)
+            .filter(F.exists(wanted, lambda k: (k >= F.col("before")) & (k < F.col("before") + F.col("count"))))
+            .groupBy(*by, "_n").agg(F.collect_list(F.struct("lo", "hi", "before", "count")).alias("_ranges")))
+
+
+def _place(p: float) -> Column:
+    return (F.col("_n") - 1).cast("double") * F.lit(float(p))
+
+
+def _ranks(p: float) -> tuple[Column, Column]:
+    """The 0-based ranks on both sides of quantile ``p``."""
+    return F.floor(_place(p)).cast("long"), F.ceil(_place(p)).cast("long")
+
+
+def _value_at(rank: Column) -> Column:
+    return F.get(F.filter("_ranges", lambda r: (rank >= r["before"]) & (rank < r["before"] + r["count"])), F.lit(0))["lo"]
+
+
+def _interpolate(p: float) -> Column:
+    """Quantile ``p`` from ranges that each hold one distinct value."""
+    floor, ceil = _ranks(p)
+    return _value_at(floor) + (_place(p) - floor) * (_value_at(ceil) - _value_at(floor))

@@ -34,6 +34,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def attach_stats(rows: DataFrame, stats: DataFrame, on: list[str], how: str = "inner",
                  max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``rows`` joined to per-group ``stats`` on ``on``; ``stats`` must hold each key once."""
-    stats = materialize(stats)
+    return join_stats(rows, materialize(stats), on, how, max_rows)
+
+
+def join_stats(rows: DataFrame, stats: DataFrame, on: list[str], how: str = "inner",
+               max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``attach_stats`` for ``stats`` that are already written."""
     side = F.broadcast(stats) if fits_broadcast(stats, max_rows) else stats
     return rows.join(side, on, how)
