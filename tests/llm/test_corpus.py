@@ -97,6 +97,14 @@ def test_toxicity_of_odd_texts(spark):
     assert toxicity.drop_toxic(df, model).count() == 5
 
 
+def test_each_row_is_judged_by_its_own_text(spark):
+    """One made-up insult decides; a null id or an id shared with a clean text changes nothing."""
+    rows = [(i, f"plain words here. {'awful insult.' if i % 2 else 'all fine.'}", "s") for i in range(40)]
+    model = toxicity.train(docs(spark, rows), spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    odd = docs(spark, [(None, "awful insult.", "a"), (7, "awful insult.", "b"), (7, "all fine.", "c"), (8, None, None)])
+    assert {r.source for r in toxicity.drop_toxic(odd, model).collect()} == {"c", None}
+
+
 def test_surrogates_keep_identity_format_and_distinctness(spark):
     texts = [  # made-up persons and numbers
         "Mr. John Smith, john@acme.org, +1 (017) 555-7713. Smith again.", "JOHN@acme.org or 4111 1111 1111 1111 at 10.1.2.3", None, "",

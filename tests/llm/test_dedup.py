@@ -34,7 +34,7 @@ def test_exact_duplicates_equal_grouping_by_text(spark, primes):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", t or ""), []).append(i)
     groups["a b c"].append(None)
     want = {(i, g[0], len(g), i == g[0], hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
-    assert {tuple(r) for r in polyhash.exact_duplicates(docs(spark), primes=primes).collect()} == want
+    assert {tuple(r)[:5] for r in polyhash.exact_duplicates(docs(spark), primes=primes).collect()} == want
     kept = polyhash.drop_exact_duplicates(docs(spark))
     assert kept.columns == docs(spark).columns
     assert {r.doc_id for r in kept.collect()} == {g[0] for g in groups.values()} | {None}
@@ -63,6 +63,13 @@ def test_simhash_equals_all_pairs(spark):
     assert all(found[i].fingerprint == f"{c:016x}" for i, c in codes.items()) and found[None].component_id is None
 
 
+@pytest.mark.parametrize("drop", [polyhash.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_an_id_with_two_texts_loses_only_the_copy(spark, drop):
+    rows = [(1, "one two three four five"), (2, "one two three four five"), (2, "other words that stand alone here"), (None, "one two three four five")]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[2], rows[3]}
+
+
 def test_bit_planes_find_all_close_pairs_of_a_crowded_bucket():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 2**63, 700, dtype=np.uint64)

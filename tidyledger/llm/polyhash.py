@@ -85,16 +85,18 @@ def fingerprinted(texts: DataFrame, keep: list[str], primes: tuple = PRIMES) ->
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", primes: tuple = PRIMES) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``keep_id`` (the smallest id with the same text),
-    ``group_size``, ``kept`` and ``text_sha256`` of the text with white space runs as one space.
+    ``group_size``, ``kept``, ``text_sha256`` of the text with white space runs as one space, and
+    ``text_key``, a hash of the text as it is, which tells rows with one id apart.
 
     Texts are equal when they are the same after that replacement; a null text is an empty
     one.  Rows that repeat the kept id with its text are all marked kept, since nothing tells
     them apart.  Where all ids of a group are null, so is ``keep_id``, and none is kept.  An empty
     table gives an empty result, and other columns are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), one_space(whole_text(text_col)).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
+                        one_space(whole_text(text_col)).alias("text"))
     texts = texts.withColumns({"sha": F.sha2("text", 256), "length": F.octet_length("text").cast("long")})
-    digests = materialize(fingerprinted(texts, ["id", "sha", "length"], primes))
+    digests = materialize(fingerprinted(texts, ["id", "text_key", "sha", "length"], primes))
 
     shared = digests.groupBy("print", "length").agg(F.count("*").alias("n")).filter("n > 1").select("print", "length")
     suspects = fingerprinted(texts, ["length", "text"], primes).join(shared, ["print", "length"], "left_semi")
@@ -106,14 +108,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .filter("low <> high").select("print", "length").distinct().withColumn("differ", F.lit(True)))
     # Different texts with one fingerprint are told apart by their SHA-256.
     marked = digests.join(differ, ["print", "length"], "left").withColumn("apart", F.when(F.col("differ"), F.col("sha")).otherwise(F.lit("")))
-    marked = marked.select("id", "sha", "print", "length", "apart")
+    marked = marked.select("id", "text_key", "sha", "print", "length", "apart")
     groups = marked.groupBy("print", "length", "apart").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     return (marked.join(groups, ["print", "length", "apart"])
             .select(F.col("id").alias(id_col), "keep_id", "group_size", F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"),
-                    F.col("sha").alias("text_sha256")))
+                    F.col("sha").alias("text_sha256"), "text_key"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a smaller id has too; columns stay as they are."""
-    gone = exact_duplicates(docs, id_col, text_col).filter("not kept").select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """``docs`` without the rows whose text a smaller id has too; columns stay as they are.  Rows with a
+    null id stay, and of rows with one id only those with a repeated text go."""
+    gone = exact_duplicates(docs, id_col, text_col).filter("not kept").select(F.col(id_col).alias("_gone"), F.col("text_key").alias("_gone_text"))
+    return docs.join(gone, (docs[id_col] == gone["_gone"]) & (F.xxhash64(docs[text_col]) == gone["_gone_text"]), "left_anti")

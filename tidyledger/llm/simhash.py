@@ -50,15 +50,16 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
-    """``node`` (the id) and ``code`` (the fingerprint as a signed long) of every row."""
+    """``node`` (the id), ``text_key`` (a hash of the text) and ``code`` (the fingerprint as a signed
+    long) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1).cast(pa.large_binary())]
+            codes = [fingerprint(t.as_py(), shingle_words) for t in batch.column(2).cast(pa.large_binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(codes, np.uint64).view(np.int64))], ["node", "code"])
+                [batch.column(0), batch.column(1), pa.array(np.array(codes, np.uint64).view(np.int64))], ["node", "text_key", "code"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("node"), whole_text(text_col).alias("text"))
-    return rows.mapInArrow(run, "node long, code long")
+    rows = docs.select(F.col(id_col).cast("long").alias("node"), F.xxhash64(text_col).alias("text_key"), whole_text(text_col).alias("text"))
+    return rows.mapInArrow(run, "node long, text_key long, code long")
 
 
 def bit_planes(codes: np.ndarray) -> np.ndarray:
@@ -113,8 +114,9 @@ def close_pairs(codes: np.ndarray, buckets: np.ndarray, radius: int) -> Iterator
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                     radius: int = 4) -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest id reachable by links.
+    """One row per row of ``docs``: ``id_col``, ``fingerprint`` (16 hex digits),
+    ``component_id``, the smallest id reachable by links, and ``text_key``, a hash of the text, which
+    tells rows with one id apart.
 
     A null text counts as empty, and texts without words have fingerprint zero.  Rows with
     equal fingerprints are linked; rows repeated under one id stay separate rows of one
@@ -146,12 +148,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = classes.join(components, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
     return (coded.join(classes, "code", "left")
             .select(F.col("node").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
-                    F.when(F.col("node").isNotNull(), F.col("component_id")).alias("component_id")))
+                    F.when(F.col("node").isNotNull(), F.col("component_id")).alias("component_id"), "text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                          radius: int = 4) -> DataFrame:
-    """``docs`` without the rows whose component has a smaller id; columns stay as they are."""
+    """``docs`` without the rows whose component has a smaller id; columns stay as they are.  Rows with
+    a null id stay, and of rows with one id only those with a near duplicate go."""
     found = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    gone = found.filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    gone = found.filter(F.col("component_id") != F.col(id_col)).select(
+        F.col(id_col).alias("_gone"), F.col("text_key").alias("_gone_text"))
+    return docs.join(gone, (docs[id_col] == gone["_gone"]) & (F.xxhash64(docs[text_col]) == gone["_gone_text"]), "left_anti")

@@ -158,7 +158,14 @@ def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id
 
 def drop_toxic(docs: DataFrame, model: SentenceModel, threshold: float = 0.5, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more; columns stay as they are."""
-    gone = (score_documents(docs, model, id_col, text_col).filter(F.col("score") >= threshold)
-            .select(F.col(id_col).alias("_gone")).distinct())
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """``docs`` without the rows that score ``threshold`` or more; columns stay as they are.  Each row is
+    judged by its own text, whatever its id."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_col).fill_null("")
+            scores = [np.empty(0), *(shared.value.score(data, offsets)[0] for data, offsets in slices(texts))]
+            yield batch.filter(pa.array(np.concatenate(scores) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
