@@ -1,5 +1,7 @@
 """Invariants of the curated tables on the smallest sample."""
 
+from bisect import bisect_left, bisect_right
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,10 +77,12 @@ def test_executive_report_is_one_row(spark, small_dir):
 
 
 def test_approximate_profiles_stay_within_rank_bounds(spark, small_dir):
-    exact = {r.column_name: r for r in jobs.outlier_profile(spark, small_dir).collect()}
+    """The rank of each approximate quartile is within 1% of the rows of the exact one."""
+    feeds = {"sales": "txn_feed", "inventory": "stock_feed", "feedback": "feedback_feed"}
     approx = jobs.outlier_profile_approx(spark, small_dir).collect()
-    assert approx
+    assert {r.dataset for r in approx} == set(feeds)
     for r in approx:
-        if r.column_name in exact:
-            e = exact[r.column_name]
-            assert abs(r.p25 - e.p25) <= max(1.0, abs(e.p75 - e.p25))
+        values = sorted(v for v, in catalog_for(spark, small_dir).feed(feeds[r.dataset]).select(r.column_name).dropna().collect())
+        for share, value in ((0.25, r.p25), (0.75, r.p75)):
+            rank, slack = share * (len(values) - 1), 0.01 * len(values) + 1
+            assert bisect_left(values, value) <= rank + slack and bisect_right(values, value) >= rank - slack

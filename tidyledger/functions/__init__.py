@@ -3,8 +3,6 @@
 from tidyledger.functions.dates import month_label, parse_date, quarter_label
 from tidyledger.functions.numeric import (
     count_true,
-    money_sum,
-    nan_to_null,
     rate,
     ratio,
     round_half_up,
@@ -13,7 +11,7 @@ from tidyledger.functions.stats import median, quantiles, safe_corr, safe_interc
 from tidyledger.functions.text import first_char, norm_key, strip_ws, title_case, upper_key
 
 __all__ = [
-    "count_true", "first_char", "median", "money_sum", "month_label", "nan_to_null",
+    "count_true", "first_char", "median", "month_label",
     "norm_key", "parse_date", "quantiles", "quarter_label", "rate", "ratio",
     "round_half_up", "safe_corr", "safe_intercept", "safe_slope", "strip_ws",
     "title_case", "upper_key",

@@ -28,14 +28,3 @@ def rate(flag: Column) -> Column:
 
 def count_true(flag: Column) -> Column:
     return F.count_if(F.coalesce(flag, F.lit(False)))
-
-
-def nan_to_null(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
-
-
-def money_sum(c: Column | str) -> Column:
-    """Order-independent sum of an amount: summed as a decimal, returned as a double."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast("decimal(38,6)")).cast("double")

@@ -199,25 +199,28 @@ def table_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- single-table analyses -------------------------------------------------------
+#
+# ``members`` restricts a report to chosen values of the clean table's columns, as in
+# ``late_by_city(spark, folder, channel=["Online"])``.
 
-def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SA.sales_kpis(curate_sales(spark, source_dir))
+def sales_kpis(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return SA.sales_kpis(R.keep_members(curate_sales(spark, source_dir), **members))
 
 
-def late_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SA.late_by_city(curate_sales(spark, source_dir))
+def late_by_city(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return SA.late_by_city(R.keep_members(curate_sales(spark, source_dir), **members))
 
 
-def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SA.status_counts(curate_sales(spark, source_dir))
+def status_counts(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return SA.status_counts(R.keep_members(curate_sales(spark, source_dir), **members))
 
 
-def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SA.revenue_by_channel(curate_sales(spark, source_dir))
+def revenue_by_channel(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return SA.revenue_by_channel(R.keep_members(curate_sales(spark, source_dir), **members))
 
 
-def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SA.monthly_revenue(curate_sales(spark, source_dir))
+def monthly_revenue(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return SA.monthly_revenue(R.keep_members(curate_sales(spark, source_dir), **members))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
@@ -230,20 +233,20 @@ def reliable_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return SA.reliable_by_month(_cat(spark, source_dir).sales().clean)
 
 
-def inventory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return IA.inventory_kpis(curate_inventory(spark, source_dir))
+def inventory_kpis(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return IA.inventory_kpis(R.keep_members(curate_inventory(spark, source_dir), **members))
 
 
-def stock_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return IA.stock_by_category(curate_inventory(spark, source_dir))
+def stock_by_category(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return IA.stock_by_category(R.keep_members(curate_inventory(spark, source_dir), **members))
 
 
-def warehouse_staleness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return IA.warehouse_staleness(curate_inventory(spark, source_dir))
+def warehouse_staleness(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return IA.warehouse_staleness(R.keep_members(curate_inventory(spark, source_dir), **members))
 
 
-def cost_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return IA.cost_distribution(curate_inventory(spark, source_dir))
+def cost_distribution(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return IA.cost_distribution(R.keep_members(curate_inventory(spark, source_dir), **members))
 
 
 def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,28 +254,28 @@ def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     return IA.stock_cover(curate_inventory(spark, source_dir), curate_sales(spark, source_dir))
 
 
-def feedback_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FA.feedback_kpis(curate_feedback(spark, source_dir), curate_sales(spark, source_dir))
+def feedback_kpis(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return FA.feedback_kpis(R.keep_members(curate_feedback(spark, source_dir), **members), curate_sales(spark, source_dir))
 
 
-def nps_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FA.nps_segment_counts(curate_feedback(spark, source_dir))
+def nps_segment_counts(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return FA.nps_segment_counts(R.keep_members(curate_feedback(spark, source_dir), **members))
 
 
-def rating_nps_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FA.rating_nps_correlation(curate_feedback(spark, source_dir))
+def rating_nps_correlation(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return FA.rating_nps_correlation(R.keep_members(curate_feedback(spark, source_dir), **members))
 
 
-def rating_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FA.rating_gap(curate_feedback(spark, source_dir))
+def rating_gap(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return FA.rating_gap(R.keep_members(curate_feedback(spark, source_dir), **members))
 
 
-def recommendation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FA.recommendation_counts(curate_feedback(spark, source_dir))
+def recommendation_counts(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return FA.recommendation_counts(R.keep_members(curate_feedback(spark, source_dir), **members))
 
 
-def tickets_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FA.tickets_by_segment(curate_feedback(spark, source_dir))
+def tickets_by_segment(spark: SparkSession, source_dir: str, **members) -> DataFrame:
+    return FA.tickets_by_segment(R.keep_members(curate_feedback(spark, source_dir), **members))
 
 
 # --- management questions on the master table ------------------------------------

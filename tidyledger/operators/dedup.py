@@ -23,8 +23,3 @@ def keep_first(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     return df.groupBy(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(key)]).agg(
         first.alias("_row")
     ).select("_row.*")
-
-
-def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per distinct combination of ``columns`` (nulls equal to nulls)."""
-    return df.select(*(columns or df.columns)).distinct()

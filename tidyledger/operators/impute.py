@@ -1,4 +1,4 @@
-"""Median and mode imputation.
+"""Statistics that fill missing values: medians and modes.
 
 Every statistic is an aggregate joined back onto the rows, never a window: a window
 over a handful of groups would put the whole table on a handful of tasks.  Global
@@ -6,8 +6,8 @@ statistics are one-row frames, broadcast by construction.  Grouped statistics ha
 one row per group; they are materialised once and broadcast when their row count
 proves them small, and joined with a shuffle only when it does not.
 
-Each helper reads its input more than once; feed it a stored table (or one cut off
-with ``checkpoint``) rather than a long lazy chain.
+The rows and the statistic both read the input; feed them a stored table (or one cut
+off with ``checkpoint``) rather than a long lazy chain.
 """
 
 from __future__ import annotations
@@ -39,72 +39,11 @@ def attach(df: DataFrame, stats: DataFrame, by: list[str] | None = None) -> Data
     return attach_stats(df, stats, by, "left")
 
 
-def impute_median(df: DataFrame, column: str, invalid: Column | None = None, flag: str | None = None,
-                  flag_nulls: bool = False, accuracy: int | None = None) -> DataFrame:
-    """Null out ``invalid`` values (flagging them), then fill nulls with the median of
-    what remains.  Values that arrive null are flagged only with ``flag_nulls``."""
-    bad = F.coalesce(invalid, F.lit(False)) if invalid is not None else F.lit(False)
-    flag_expr = bad | (F.col(column).isNull() if flag_nulls else F.lit(False))
-    marked = df.withColumns({
-        **({flag: flag_expr} if flag else {}),
-        column: F.when(bad, F.lit(None)).otherwise(F.col(column)).cast("double"),
-    })
-    stat = f"_median_{column}"
-    filled = attach(marked, global_median(marked, column, stat, accuracy))
-    return filled.withColumn(column, F.coalesce(F.col(column), F.col(stat))).drop(stat)
-
-
-def impute_group_median(df: DataFrame, column: str, by: list[str], invalid: Column | None = None,
-                        flag: str | None = None, flag_nulls: bool = True,
-                        null_group: str = "keep", accuracy: int | None = None) -> DataFrame:
-    """Fill nulls with the median of their group, then with the median of the filled
-    column for rows whose group has no median (or whose group key is null).
-
-    ``invalid`` values are nulled and flagged first.  ``null_group="overwrite"``
-    replaces even valid values of null-key rows with the fallback, as a grouped
-    transform that yields nothing for null keys would.
-    """
-    bad = F.coalesce(invalid, F.lit(False)) if invalid is not None else F.lit(False)
-    flag_expr = bad | (F.col(column).isNull() if flag_nulls else F.lit(False))
-    marked = df.withColumns({
-        **({flag: flag_expr} if flag else {}),
-        column: F.when(bad, F.lit(None)).otherwise(F.col(column)).cast("double"),
-    })
-    return fill_by_group(marked, column, by, null_group=null_group, accuracy=accuracy)
-
-
-def fill_by_group(df: DataFrame, column: str, by: list[str], null_group: str = "keep",
-                  accuracy: int | None = None, group_stats: DataFrame | None = None) -> DataFrame:
-    """Fill nulls of ``column`` from group medians, then from the filled column's median."""
-    stat, fb = f"_gmed_{column}", f"_fmed_{column}"
-    stats = group_stats if group_stats is not None else group_medians(df, column, by, stat, accuracy)
-    with_group = attach(df, stats, by)
-    null_key = ~_all_not_null(by)
-    if null_group == "overwrite":
-        first = F.when(null_key, F.lit(None)).otherwise(F.coalesce(F.col(column), F.col(stat)))
-    elif null_group == "keep":
-        first = F.coalesce(F.col(column), F.col(stat))
-    else:
-        raise ValueError(f"unknown null_group {null_group!r}")
-    with_group = with_group.withColumn(column, first).drop(stat)
-    fallback = global_median(with_group, column, fb, accuracy)
-    return (attach(with_group, fallback)
-            .withColumn(column, F.coalesce(F.col(column), F.col(fb))).drop(fb))
-
-
 def mode_value(df: DataFrame, column: str, name: str) -> DataFrame:
     """One row with the most frequent non-null value; ties go to the smallest."""
     return df.agg(F.mode(F.col(column), deterministic=True).alias(name))
 
 
-def impute_mode(df: DataFrame, column: str, flag: str | None = None) -> DataFrame:
-    stat = f"_mode_{column}"
-    out = attach(df, mode_value(df, column, stat))
-    if flag:
-        out = out.withColumn(flag, F.col(column).isNull())
-    return out.withColumn(column, F.coalesce(F.col(column), F.col(stat))).drop(stat)
-
-
 def _all_not_null(cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:

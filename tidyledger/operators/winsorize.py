@@ -38,13 +38,3 @@ def clip_to_fences(df: DataFrame, column: str, fences: DataFrame, by: list[str],
         column: F.when(below, lo).when(above, hi).otherwise(v).cast("double"),
     })
     return out.drop(f"_lo_{column}", f"_hi_{column}")
-
-
-def winsorize(df: DataFrame, column: str, by: list[str], k: float = 1.5, floor: float | None = None,
-              flag: str | None = None, accuracy: int | None = None) -> DataFrame:
-    """Clip ``column`` per group to ``[max(floor, p25 - k*IQR), p75 + k*IQR]``.
-
-    Groups with a zero IQR are clipped too.  ``when`` is used instead of
-    ``least``/``greatest`` so that a null value is never replaced by a fence.
-    """
-    return clip_to_fences(df, column, iqr_fences(df, column, by, k, floor, accuracy), by, flag)

@@ -30,15 +30,23 @@ def label_missing(master: DataFrame) -> DataFrame:
     return master.fillna(L.NO_DATA, subset=DIMENSIONS)
 
 
+def keep_members(df: DataFrame, **chosen: list[str] | None) -> DataFrame:
+    """Keep the rows whose columns hold one of the values chosen for them, as in
+    ``keep_members(sales, channel=["Online"])``.  ``None`` means no filter and an empty list
+    no rows; nulls never match."""
+    for column, values in chosen.items():
+        if values is not None:
+            df = df.filter(F.col(column).isin(list(values)) if values else F.lit(False))
+    return df
+
+
 def select_members(master: DataFrame, channels: list[str] | None = None, cities: list[str] | None = None,
                    warehouses: list[str] | None = None, categories: list[str] | None = None,
-                   exclude_orphans: bool = False) -> DataFrame:
+                   segments: list[str] | None = None, exclude_orphans: bool = False) -> DataFrame:
     """Keep the rows that match every given selection (``None``: no filter; an empty
     list: no rows), after labelling missing dimension values.  All master columns stay."""
-    out = label_missing(master)
-    for column, chosen in zip(DIMENSIONS, [channels, cities, warehouses, categories]):
-        if chosen is not None:
-            out = out.filter(F.col(column).isin(list(chosen)) if chosen else F.lit(False))
+    out = keep_members(label_missing(master), channel=channels, city=cities, warehouse=warehouses,
+                       category=categories, nps_segment=segments)
     if exclude_orphans:
         out = out.filter(~F.col("is_orphan"))
     return out
@@ -170,5 +178,5 @@ def _gid(dims: list[str], dim: str) -> int:
     return gid
 
 
-__all__ = ["executive_report", "facet_values", "filter_master", "label_missing", "ranked",
+__all__ = ["executive_report", "facet_values", "filter_master", "keep_members", "label_missing", "ranked",
            "select_members", "subset_digest", "subset_top_lists"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -14,8 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Streaming state (one row per transaction for the upsert) lives in RocksDB on local
-    # disk, not in the executor heap, and is snapshotted into the checkpoint folder.
+    # Streaming state lives in RocksDB on local disk, not in the executor heap, and is
+    # snapshotted into the checkpoint folder.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -67,17 +66,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def join_path(*parts: str) -> str:
     head, *rest = parts
     out = head.rstrip("/")
     for part in rest:
         out = f"{out}/{part.strip('/')}"
     return out
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.removeprefix("file:"))

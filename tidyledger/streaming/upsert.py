@@ -1,12 +1,10 @@
 """Keep a table of the first record per transaction while the sales feed streams in.
 
-A streaming aggregate holds, per transaction, the record with the smallest file
-position seen so far (``min_by`` in Spark's checkpointed state store), and emits only
-transactions whose record changed in the batch.  Each batch's changes are written to
-their own folder named by the batch id, overwritten if the batch is replayed, so a
-restart neither loses nor duplicates anything.  Readers take, per transaction, the
-record with the smallest position over all change folders (merge on read); that is
-the latest change, since a record is only replaced by one with an earlier position.
+Each micro-batch is reduced on its own to the record with the smallest file position
+per transaction and written to a folder named by the batch id, overwritten if the batch
+is replayed, so a restart neither loses nor duplicates anything.  Readers take, per
+transaction, the record with the smallest position over all change folders (merge on
+read).  The stream itself keeps no state, however many transactions it has seen.
 ``compact_upserted`` snapshots the table so readers skip the folders it covers
 (``streaming.changes``).
 """
@@ -38,7 +36,7 @@ def first_records(records: DataFrame) -> DataFrame:
 
 def _write_changes(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join_path(target, "changes", f"batch_id={batch_id}"))
+        first_records(batch).write.mode("overwrite").parquet(join_path(target, "changes", f"batch_id={batch_id}"))
     return write
 
 
@@ -51,9 +49,7 @@ def start_sales_upsert(spark: SparkSession, source: str, target: str, checkpoint
     """
     stream = (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    changed = first_records(stream)
-    writer = (changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_changes(target)))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_write_changes(target))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
