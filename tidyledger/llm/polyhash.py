@@ -103,9 +103,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     chunks = suspects.select("print", "length", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.floor(F.char_length("text") / CHUNK_CHARS).cast("int")),
         lambda i: F.substring("text", i * CHUNK_CHARS + 1, F.lit(CHUNK_CHARS)))).alias("chunk", "part"))
-    # Equal texts have one value per chunk; the least and greatest are found before the shuffle.
-    differ = (chunks.groupBy("print", "length", "chunk").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-              .filter("low <> high").select("print", "length").distinct().withColumn("differ", F.lit(True)))
+    # Equal texts have one value per chunk.  Grouping by a struct keeps Spark from reusing the join's
+    # partitions, so the join may split a text with very many copies over several tasks, each of which
+    # passes on only its least and greatest value.
+    differ = (chunks.groupBy(F.struct("print", "length", "chunk").alias("place")).agg(F.min("part").alias("low"), F.max("part").alias("high"))
+              .filter("low <> high").select("place.print", "place.length").distinct().withColumn("differ", F.lit(True)))
     # Different texts with one fingerprint are told apart by their SHA-256.
     marked = digests.join(differ, ["print", "length"], "left").withColumn("apart", F.when(F.col("differ"), F.col("sha")).otherwise(F.lit("")))
     marked = marked.select("id", "text_key", "sha", "print", "length", "apart")
