@@ -118,6 +118,23 @@ def test_surrogates_keep_identity_format_and_distinctness(spark):
     assert len(set(mapped.values())) == len(mapped) and not set(mapped) & set(mapped.values())
 
 
+# Made-up persons and numbers.
+ENTITIES = ["42.lee@acme.org", "190.137.223.204", "10.1.2.3", "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005",
+            "+1 (826) 555-4081", "+49 30 12345678", "(826) 555-4081", "826-555-4082", "Mr Smith", "Mrs Anna Lee"]
+
+
+@pytest.mark.parametrize("first", ENTITIES)
+@pytest.mark.parametrize("second", ENTITIES)
+def test_neighbouring_entities_are_told_apart(first, second):
+    alone = [e for part in (first, second) for _, _, e in surrogates.find_entities(part)]
+    assert len(alone) >= 2 and [e for _, _, e in surrogates.find_entities(f"{first} {second}")] == alone
+
+
+@pytest.mark.parametrize("text", ["12 4111111111111111", "4111 1111 1111 1111 123", "7 4111 1111 1111 1111 12/27"])
+def test_short_numbers_beside_a_card_do_not_hide_it(text):
+    assert [e for _, _, e in surrogates.find_entities(text)] == [("card", "4111111111111111")]
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = dt.datetime(2024, 1, 1)
     at = [day + dt.timedelta(days=i) for i in range(10)]

@@ -38,10 +38,16 @@ ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдеж
 
 EMAIL = re.compile(r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBERS = re.compile(r"[+(]?\d[\d ().-]{5,}\d")
+DIGITS = re.compile(r"[0-9]+")
 IP = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")
-CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)")
+# Cards as they are printed or typed: fours, Amex and Diners layouts, or no gaps at all.
+CARD = re.compile(r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|62\d\d([ -])(?:\d{4}\2){3}\d{3}|3\d{3}([ -])\d{6}\3\d{4,5}|\d{13,19}")
+ANY_CARD = re.compile(r"\d(?:[ -]?\d){12,18}")
 PHONE = re.compile(r"(?<!\d)(?:\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)")
-NAME = re.compile(r"\b(" + "|".join(t for ts in TITLES.values() for t in ts) + r")\b\.? +([^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)*)(?: +([^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)*))?")
+TITLE = "|".join(t for ts in TITLES.values() for t in ts)
+NAME_PART = rf"(?!(?:{TITLE})\b)([^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)*)"
+NAME = re.compile(rf"\b({TITLE})\b\.? +{NAME_PART}(?: +{NAME_PART})?")
+MOST_DIGITS = 23  # of a phone number as PHONE reads it
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 
 Entity = tuple[str, str]
@@ -56,16 +62,59 @@ def digits_of(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
 
+def numbers_in(text: str, start: int, end: int) -> list[tuple[int, int, Entity]]:
+    """The IP addresses, cards and phone numbers between ``start`` and ``end``, a run of digit groups.
+
+    Neighbours may be written without a clear border, so every row of whole groups that reads as
+    a number is considered, and the choice that explains most digits is taken.  Digits of a number in a
+    usual layout and length count before those of an unusual one.
+    """
+    groups = [m.span() for m in DIGITS.finditer(text, start, end)]
+    addresses = {m.span() for m in IP.finditer(text, start, end)}
+    best: list[tuple] = [(0, 0, None)] * (len(groups) + 1)  # usual digits, unusual digits, (number, the next ones)
+    for i in range(len(groups) - 1, -1, -1):
+        first, size, best[i] = groups[i][0], 0, best[i + 1]
+        for j in range(i, len(groups)):
+            last = groups[j][1]
+            size += last - groups[j][0]
+            if size > MOST_DIGITS:
+                break
+            for at, kind, usual in readings(text, first, last, size, (first, last) in addresses):
+                value = text[at:last] if kind == "ip" else digits_of(text[at:last])
+                score = best[j + 1][0] + size * usual, best[j + 1][1] + size * (not usual)
+                if score > best[i][:2]:
+                    best[i] = (*score, ((at, last, (kind, value)), best[j + 1][2]))
+    out, rest = [], best[0][2]
+    while rest:
+        number, rest = rest
+        out.append(number)
+    return out
+
+
+def readings(text: str, first: int, last: int, size: int, address: bool) -> Iterator[tuple[int, str, bool]]:
+    """Start, kind and whether the layout is usual, for each way to read these ``size`` digits as one number."""
+    before = text[first - 1] if first else ""
+    if address:
+        yield first, "ip", True
+    if before == "+" and PHONE.fullmatch(text, first - 1, last):
+        yield first - 1, "phone", size <= (11 if text[first] == "1" else 15)  # the longest numbers in use
+    elif size == 10:
+        for at in (first - 1, first) if before == "(" else (first,):
+            if PHONE.fullmatch(text, at, last):
+                yield at, "phone", True
+    if 13 <= size <= 19 and before != "+" and ANY_CARD.fullmatch(text, first, last) and passes_luhn(digits_of(text[first:last])):
+        yield first, "card", CARD.fullmatch(text, first, last) is not None
+
+
 def find_entities(text: str) -> list[tuple[int, int, Entity]]:
     """Start, end and (kind, value) of each entity, in order and without overlaps.  The value is the
     same for all ways of writing an entity."""
     found: list[tuple[int, int, Entity]] = []
     if "@" in text:
         found += [(*m.span(), ("email", m[0].lower())) for m in EMAIL.finditer(text)]
+        text = EMAIL.sub(lambda m: "@" * len(m[0]), text)  # no other entity reaches into an address
     for region in NUMBERS.finditer(text):
-        for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE)):
-            found += [(*m.span(), (kind, m[0] if kind == "ip" else digits_of(m[0]))) for m in pattern.finditer(text, *region.span())
-                      if kind != "card" or passes_luhn(digits_of(m[0]))]
+        found += numbers_in(text, *region.span())
     families = set()
     for m in NAME.finditer(text):
         if m[3]:
@@ -109,7 +158,7 @@ def surrogate(entity: Entity, attempt: int, key: bytes) -> str:
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
     if kind == "phone":
-        fixed = max(0, len(value) - 10)
+        fixed = min(max(0, len(value) - 10), 1 if value[0] in "17" else 3)  # no more than the country code
         return value[:fixed] + alike(value[fixed:])
     if kind == "card":
         body = value[0] + alike(value[1:-1])
