@@ -135,6 +135,14 @@ def test_short_numbers_beside_a_card_do_not_hide_it(text):
     assert [e for _, _, e in surrogates.find_entities(text)] == [("card", "4111111111111111")]
 
 
+def test_later_mentions_of_titled_names_are_found():
+    """Made-up persons; Andrea is a woman first and a man later."""
+    text = "Mrs Anna Schmidt came. Anna and Schmidt-Lee left; ANNA SCHMIDT, anna. Ms Andrea Ray, Andrea. Mr Andrea Schmidt-Lee, Andrea."
+    assert [(text[start:end], kind) for start, end, (kind, _) in surrogates.find_entities(text)] == [
+        ("Anna", "given f"), ("Schmidt", "family"), ("Anna", "given f"), ("Schmidt-Lee", "family"), ("ANNA", "given f"), ("SCHMIDT", "family"),
+        ("Andrea", "given f"), ("Ray", "family"), ("Andrea", "given f"), ("Andrea", "given m"), ("Schmidt-Lee", "family"), ("Andrea", "given m")]
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = dt.datetime(2024, 1, 1)
     at = [day + dt.timedelta(days=i) for i in range(10)]

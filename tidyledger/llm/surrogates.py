@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -115,16 +117,16 @@ def find_entities(text: str) -> list[tuple[int, int, Entity]]:
         text = EMAIL.sub(lambda m: "@" * len(m[0]), text)  # no other entity reaches into an address
     for region in NUMBERS.finditer(text):
         found += numbers_in(text, *region.span())
-    families = set()
+    titled: dict[str, list[tuple[int, str]]] = {}  # where each name stands with a title, and what it is there
     for m in NAME.finditer(text):
-        if m[3]:
-            found.append((*m.span(2), (f"given {GENDER[m[1]]}", m[2].lower())))
-        family = 3 if m[3] else 2
-        families.add(m[family].lower())
-        found.append((*m.span(family), ("family", m[family].lower())))
-    if families:  # later mentions without a title
-        again = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(families))) + r")\b", re.IGNORECASE)
-        found += [(*m.span(), ("family", m[0].lower())) for m in again.finditer(text) if m[0][0].isupper()]
+        for part, kind in ((2, f"given {GENDER[m[1]]}"), (3, "family")) if m[3] else ((2, "family"),):
+            titled.setdefault(m[part].lower(), []).append((m.start(part), kind))
+            found.append((*m.span(part), (kind, m[part].lower())))
+    if titled:  # mentions without a title mean the person named last, or else the first one to come
+        again = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(titled, key=len, reverse=True))) + r")\b", re.IGNORECASE)
+        for m in again.finditer(text):
+            if m[0][0].isupper() and (known := titled.get(m[0].lower())):
+                found.append((*m.span(), (known[max(0, bisect_right(known, m.start(), key=itemgetter(0)) - 1)][1], m[0].lower())))
     out: list[tuple[int, int, Entity]] = []
     for start, end, entity in sorted(found, key=lambda f: (f[0], -f[1])):
         if not out or start >= out[-1][1]:
