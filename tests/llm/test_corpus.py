@@ -1,10 +1,12 @@
 """Mixing, sharding, scoring, encoding and filtering on small made-up rows with odd ones."""
 
 import datetime as dt
+import io
 import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -81,6 +83,29 @@ def test_pieces_equal_the_sentencepiece_library_and_decode_back(spark):
     assert pieces.encode_texts(docs(spark, []), model).count() == 0
 
 
+def small_model(kind):
+    """A model of a few made-up words with user-defined pieces that overlap, hold gaps or occur within words."""
+    out = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(["the banana sat on the mat", "hello world", "see sepia"] * 50), model_writer=out, model_type=kind, vocab_size=50,
+        hard_vocab_limit=False, normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2,
+        user_defined_symbols=["<sep>", "<s", "an", "▁▁", "t o", "7"])
+    return out.getvalue()
+
+
+def test_user_defined_pieces_stay_whole():
+    model = small_model("bpe")
+    library, texts = sentencepiece.SentencePieceProcessor(model_proto=model), [
+        "hello<sep>world", "<sep>", "<sep><sep> <s<sep>", "", "banana 77the", "  sat on   mat  ", "sat ont o", "<se p>", "<s", "ep> hello"]
+    coder = pieces.PieceModel.parse(model)
+    for _ in range(2):
+        ids, counts = coder.encode(texts)
+        assert [i.tolist() for i in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t) for t in texts]
+        coder.forget()
+    with pytest.raises(ValueError, match="user-defined"):
+        pieces.PieceModel.parse(small_model("unigram"))
+
+
 def test_toxic_documents_of_the_held_out_fold_are_found(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = jobs.read(spark, folder, "labels").select("doc_id", "toxic")

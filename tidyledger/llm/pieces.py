@@ -8,10 +8,15 @@ pieces, and the best predecessor of each word is kept as a backpointer.
 Unigram models take the path with the greatest sum of piece scores.  BPE models define the
 result by merges instead of a sum; there a piece may follow another only if the merges would
 leave the border between the two standing, and exactly one path passes that test.
+
+Supported are models that leave the text as it is: without a normaliser table, with extra white space
+kept and spaces escaped.  BPE models may have user-defined pieces, at which texts are cut before the
+search; unigram models may not, as they weigh such pieces against others.  Other models are refused.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -64,6 +69,7 @@ class PieceModel:
     right: np.ndarray
     usable: np.ndarray
     likely: np.ndarray         # whether any key starts with these 20 bits
+    fixed: dict[str, int]      # ids of the user-defined pieces, which are cut out of the text before the search
 
     # Words segmented so far: sorted hashes, and where each word's ids lie.
     known: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
@@ -79,7 +85,8 @@ class PieceModel:
         if norm.precompiled_charsmap or norm.remove_extra_whitespaces or not norm.escape_whitespaces:
             raise ValueError("only models that leave the text as it is are supported")
         kinds = proto.SentencePiece
-        found = [(i, p.piece, p.score) for i, p in enumerate(proto.pieces) if p.type in (kinds.NORMAL, kinds.USER_DEFINED)]
+        found = [(i, p.piece, p.score) for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL]
+        fixed = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kinds.USER_DEFINED}
         shown = [bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE else
                  b"" if p.type == kinds.CONTROL else
                  b" \xe2\x81\x87 " if p.type == kinds.UNKNOWN else p.piece.replace(GAP, " ").encode() for p in proto.pieces]
@@ -90,11 +97,15 @@ class PieceModel:
         ranks = np.where(lengths == 1, -1, np.unique(-scores, return_inverse=True)[1])
         none, likely = np.full(len(ids), -1), np.zeros(1 << 20, bool)
         likely[keys >> np.uint64(44)] = True
+        bpe = proto.trainer_spec.model_type == proto.trainer_spec.BPE
+        if fixed and not bpe:
+            raise ValueError("user-defined pieces are supported in BPE models only")
         model = PieceModel(
-            bpe=proto.trainer_spec.model_type == proto.trainer_spec.BPE, prefix=norm.add_dummy_prefix,
+            bpe=bpe, prefix=norm.add_dummy_prefix,
             unknown=proto.trainer_spec.unk_id, byte_ids=np.array([i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE]),
             text=np.frombuffer(b"".join(shown), np.uint8), text_at=bounds(np.array([len(s) for s in shown])), keys=keys[order],
-            ids=ids, scores=scores, lengths=lengths, ranks=ranks, left=none, right=none.copy(), usable=lengths == 1, likely=likely)
+            ids=ids, scores=scores, lengths=lengths, ranks=ranks, left=none, right=none.copy(), usable=lengths == 1, likely=likely, fixed=fixed)
+        model.forget()
         if model.bpe:
             model._find_merges([found[i][1] for i in order])
         else:
@@ -115,6 +126,23 @@ class PieceModel:
                 rows = rows[self.border_stands(a[rows], b[rows], 2 * self.ranks[which[rows]])]
                 self.left[which[rows]], self.right[which[rows]], self.usable[which[rows]] = a[rows], b[rows], True
 
+    def forget(self) -> None:
+        """Know only the user-defined pieces, each of which is a word of its own."""
+        hashes = np.array([(code_points(p) * POWERS[1:len(p) + 1]).sum(dtype=np.uint64) for p in self.fixed], np.uint64)
+        order = np.argsort(mix(hashes))
+        self.known, self.known_ids = mix(hashes)[order], np.array(list(self.fixed.values()), np.int32)[order]
+        self.known_at, self.known_count = np.arange(len(order)), np.ones(len(order), np.int64)
+
+    def cut_fixed(self, marked: list[str], text_at: np.ndarray, start: np.ndarray) -> None:
+        """Let a word start before and after each user-defined piece and none within; the longest piece goes first."""
+        pattern = re.compile("|".join(map(re.escape, sorted(self.fixed, key=len, reverse=True))))
+        for text, at in zip(marked, text_at.tolist(), strict=False):
+            for m in pattern.finditer(text):
+                start[at + m.start() + 1:at + m.end()] = False
+                start[at + m.start()] = True
+                if m.end() < len(text):
+                    start[at + m.end()] = True
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash in ``keys``, or -1."""
         out = np.full(len(hashes), -1)
@@ -220,14 +248,15 @@ class PieceModel:
         gap = chars == ord(GAP)
         start = gap & ~np.concatenate([[False], gap[:-1]])
         start[text_at[:-1][np.diff(text_at) > 0]] = True
+        if self.fixed:
+            self.cut_fixed(marked, text_at, start)
         start = np.flatnonzero(start)
         length = np.diff(np.append(start, len(chars)))
         powers = np.cumprod(np.full(int(length.max()), BASE), dtype=np.uint64)
         hashes = mix(np.add.reduceat(chars * powers[runs(np.zeros_like(start), length)], start))
         distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > MOST_KNOWN:
-            self.known, self.known_at, self.known_count, self.known_ids = (
-                x[:0] for x in (self.known, self.known_at, self.known_count, self.known_ids))
+            self.forget()
         place = np.searchsorted(self.known, distinct)
         new = np.append(self.known, np.uint64(0))[place] != distinct
         new |= place == len(self.known)
