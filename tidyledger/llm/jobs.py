@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from tidyledger.llm import (
     embeddings,
     interpolation,
+    loops,
     mixing,
+    negatives,
     pieces,
     polyhash,
     simhash,
     slots,
     surrogates,
+    token_counts,
     toxicity,
 )
 from tidyledger.session import join_path, shared_dir
@@ -27,6 +30,8 @@ FINGERPRINT_SHINGLE_WORDS = 4
 FINGERPRINT_RADIUS = 4
 PIECE_MODEL = "piece_bpe_32k.model"
 TOXIC_FROM = 0.5
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+MOST_TOKENS = 512
 
 
 def fold(id_col: str = "doc_id", folds: int = 5) -> Column:
@@ -113,3 +118,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a bigram model trained on all documents outside fold 1."""
     scored = interpolation.score_texts(read(spark, folder, "documents"), fold() != 1)
     return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def looping_texts(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs of words: their number, the longest one, and digests of all runs and of
+    the text without the repetitions."""
+    found = loops.collapse_runs(docs.select("doc_id", "text"))
+    # The longest run comes first, then the one that starts first, then the one of the smallest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(slots.whole_text("text"), 256).alias("collapsed_sha256"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector; components are whole numbers, and so are scores."""
+    found = negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")}).select(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds the length of a training sequence."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), encoding="utf-8") as file:
+        count = token_counts.token_count(spark, file.read())
+    docs = read(spark, folder, "documents").select("doc_id", F.octet_length(slots.whole_text("text")).cast("long").alias("n_bytes"), count.alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
