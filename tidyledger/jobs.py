@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyledger.plans import catalogue_gaps, late_risk, prices, satisfaction
 from tidyledger.plans import feedback_analysis as FA
 from tidyledger.plans import master as master_plan
 from tidyledger.plans import inventory_analysis as IA
@@ -20,6 +21,7 @@ from tidyledger.plans import sales_analysis as SA
 from tidyledger.plans.arrivals import late_arrivals as late_arrivals_report
 from tidyledger.plans.catalog import Catalog, catalog_for
 from tidyledger.plans.file_quality import sales_quality_by_file
+from tidyledger.plans.refresh import restated_sales
 from tidyledger.sources import csv_io
 
 
@@ -39,6 +41,11 @@ def _clean(cat: Catalog) -> dict[str, DataFrame]:
     return {n: c.clean for n, c in _curated(cat).items()}
 
 
+def _table(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    """One clean table, without the log and the scores that its curation job stores."""
+    return _cat(spark, source_dir).curated(dataset).clean
+
+
 def _master(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cat(spark, source_dir).master().master
 
@@ -88,7 +95,7 @@ def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feedback_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean feedback rolled up to one row per sale, as joined into the master."""
-    return master_plan.feedback_per_sale(curate_feedback(spark, source_dir))
+    return master_plan.feedback_per_sale(_table(spark, source_dir, "feedback"))
 
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
@@ -201,26 +208,26 @@ def table_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- single-table analyses -------------------------------------------------------
 #
 # ``members`` restricts a report to chosen values of the clean table's columns, as in
-# ``late_by_city(spark, folder, channel=["Online"])``.
+# ``late_by_city(spark, folder, channel=["Online"])``, or by the selections of ``filter_members``.
 
 def sales_kpis(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return SA.sales_kpis(R.keep_members(curate_sales(spark, source_dir), **members))
+    return SA.sales_kpis(R.keep_members(_table(spark, source_dir, "sales"), **members))
 
 
 def late_by_city(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return SA.late_by_city(R.keep_members(curate_sales(spark, source_dir), **members))
+    return SA.late_by_city(R.keep_members(_table(spark, source_dir, "sales"), **members))
 
 
 def status_counts(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return SA.status_counts(R.keep_members(curate_sales(spark, source_dir), **members))
+    return SA.status_counts(R.keep_members(_table(spark, source_dir, "sales"), **members))
 
 
 def revenue_by_channel(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return SA.revenue_by_channel(R.keep_members(curate_sales(spark, source_dir), **members))
+    return SA.revenue_by_channel(R.keep_members(_table(spark, source_dir, "sales"), **members))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return SA.monthly_revenue(R.keep_members(curate_sales(spark, source_dir), **members))
+    return SA.monthly_revenue(R.keep_members(_table(spark, source_dir, "sales"), **members))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
@@ -234,48 +241,48 @@ def reliable_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inventory_kpis(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return IA.inventory_kpis(R.keep_members(curate_inventory(spark, source_dir), **members))
+    return IA.inventory_kpis(R.keep_members(_table(spark, source_dir, "inventory"), **members))
 
 
 def stock_by_category(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return IA.stock_by_category(R.keep_members(curate_inventory(spark, source_dir), **members))
+    return IA.stock_by_category(R.keep_members(_table(spark, source_dir, "inventory"), **members))
 
 
 def warehouse_staleness(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return IA.warehouse_staleness(R.keep_members(curate_inventory(spark, source_dir), **members))
+    return IA.warehouse_staleness(R.keep_members(_table(spark, source_dir, "inventory"), **members))
 
 
 def cost_distribution(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return IA.cost_distribution(R.keep_members(curate_inventory(spark, source_dir), **members))
+    return IA.cost_distribution(R.keep_members(_table(spark, source_dir, "inventory"), **members))
 
 
 def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days of sales each category's stock covers, against its mean lead time."""
-    return IA.stock_cover(curate_inventory(spark, source_dir), curate_sales(spark, source_dir))
+    return IA.stock_cover(_table(spark, source_dir, "inventory"), _table(spark, source_dir, "sales"))
 
 
 def feedback_kpis(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return FA.feedback_kpis(R.keep_members(curate_feedback(spark, source_dir), **members), curate_sales(spark, source_dir))
+    return FA.feedback_kpis(R.keep_members(_table(spark, source_dir, "feedback"), **members), _table(spark, source_dir, "sales"))
 
 
 def nps_segment_counts(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return FA.nps_segment_counts(R.keep_members(curate_feedback(spark, source_dir), **members))
+    return FA.nps_segment_counts(R.keep_members(_table(spark, source_dir, "feedback"), **members))
 
 
 def rating_nps_correlation(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return FA.rating_nps_correlation(R.keep_members(curate_feedback(spark, source_dir), **members))
+    return FA.rating_nps_correlation(R.keep_members(_table(spark, source_dir, "feedback"), **members))
 
 
 def rating_gap(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return FA.rating_gap(R.keep_members(curate_feedback(spark, source_dir), **members))
+    return FA.rating_gap(R.keep_members(_table(spark, source_dir, "feedback"), **members))
 
 
 def recommendation_counts(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return FA.recommendation_counts(R.keep_members(curate_feedback(spark, source_dir), **members))
+    return FA.recommendation_counts(R.keep_members(_table(spark, source_dir, "feedback"), **members))
 
 
 def tickets_by_segment(spark: SparkSession, source_dir: str, **members) -> DataFrame:
-    return FA.tickets_by_segment(R.keep_members(curate_feedback(spark, source_dir), **members))
+    return FA.tickets_by_segment(R.keep_members(_table(spark, source_dir, "feedback"), **members))
 
 
 # --- management questions on the master table ------------------------------------
@@ -360,6 +367,42 @@ def stalest_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.stalest_warehouse(_master(spark, source_dir))
 
 
+# --- what follows from the tables: predictions, drivers and worklists ---------------
+
+def refresh_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take landed sales exports into the clean sales; the sales that are new or whose figures changed."""
+    cat = _cat(spark, source_dir)
+    return restated_sales(cat.sales().clean, cat.refreshed().curated.clean)
+
+
+def uncatalogued_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold products that the catalogue lacks, and the entry each may be a typing error of."""
+    return catalogue_gaps.uncatalogued_skus(_master(spark, source_dir), _table(spark, source_dir, "inventory"))
+
+
+def master_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures for every selection of channel, city, warehouse and category, from a stored table."""
+    return _cat(spark, source_dir).cube()
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of each recent order to miss the promised delivery time; the model is saved."""
+    cat = _cat(spark, source_dir)
+    return late_risk.late_delivery_risk(cat.master().master, cat.sales().stage, cat.store.new_version("models/late_delivery"))
+
+
+def nps_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return satisfaction.nps_drivers(_master(spark, source_dir))
+
+
+def complaint_terms(spark: SparkSession, source_dir: str, min_opinions: int = 10) -> DataFrame:
+    return satisfaction.complaint_terms(_table(spark, source_dir, "feedback"), min_opinions)
+
+
+def price_slips(spark: SparkSession, source_dir: str, factor: float = 100) -> DataFrame:
+    return prices.price_slips(_table(spark, source_dir, "sales"), factor)
+
+
 # --- report digests --------------------------------------------------------------
 
 def executive_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,6 +414,11 @@ def filter_master(spark: SparkSession, source_dir: str, **selections) -> DataFra
     return R.filter_master(_master(spark, source_dir), **selections)
 
 
+def filter_members(spark: SparkSession, source_dir: str, **selections) -> DataFrame:
+    """The rows of the clean sales, inventory and feedback tables that the given selections leave."""
+    return R.filter_members(_clean(_cat(spark, source_dir)), **selections)
+
+
 def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.facet_values(_master(spark, source_dir))
 

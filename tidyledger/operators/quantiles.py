@@ -88,3 +88,23 @@ def _interpolate(p: float) -> Column:
     """Quantile ``p`` from ranges that each hold one distinct value."""
     floor, ceil = _ranks(p)
     return _value_at(floor) + (_place(p) - floor) * (_value_at(ceil) - _value_at(floor))
+
+
+# Groups above this many rows are narrowed by ranges; smaller ones fit into a task whatever their values.
+HEAVY_ROWS = 1_000_000
+
+
+def uneven_group_medians(df: DataFrame, column: str, key: str, name: str = "median", heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Exact medians of groups whose sizes differ widely: ``key``, ``name`` and ``rows`` (values per group).
+
+    Most groups are small and take one aggregate.  Those of more than ``heavy_rows`` values, of which there can be
+    few, go through ``exact_median``, so no task ever holds the values of a crowded group."""
+    values = df.select(key, column).dropna()
+    rows = materialize(values.groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
+    heavy = rows.filter(F.col("rows") > heavy_rows).select(key, "rows")
+    if heavy.isEmpty():
+        return values.groupBy(key).agg(F.median(column).alias(name), F.count(F.lit(1)).alias("rows"))
+    few = join_stats(values, heavy.select(key), [key], "left_anti")
+    light = few.groupBy(key).agg(F.median(column).alias(name), F.count(F.lit(1)).alias("rows"))
+    crowded = join_stats(values, heavy.select(key), [key], "left_semi")
+    return light.unionByName(exact_median(crowded, column, [key], name).join(heavy, key))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyledger.plans.cube import master_cube
 from tidyledger.plans.curated import Curated
 from tidyledger.plans.feedback import curate_feedback
 from tidyledger.plans.inventory import curate_inventory
 from tidyledger.plans.master import Integrated, build_master
+from tidyledger.plans.refresh import Refreshed, refresh_sales
 from tidyledger.plans.sales import curate_sales
 from tidyledger.plans.store import TableStore, default_store, path_state
 from tidyledger.sources.feeds import read_table, table_path
@@ -60,6 +62,20 @@ class Catalog:
         """Parsed landing lines and their quarantine."""
         return self._get("landing", ("landing_lines",), False, lambda: parse_lines(self.feed("landing_lines"), self.store))
 
+    def refreshed(self) -> Refreshed:
+        """Clean sales over the feed and the landed lines, with their log and health comparison stored."""
+        def build() -> Refreshed:
+            store = TableStore(self.spark, self.store.path("refreshed"))
+            done = refresh_sales(self.spark, self.feed("txn_feed"), self.landing(), self.label_map, store)
+            store.write("log", done.curated.log)
+            store.write("health", done.curated.compare())
+            return done
+        return self._get("refreshed", (*SALES, "landing_lines"), False, build)
+
+    def cube(self) -> DataFrame:
+        """Headline figures for every selection, stored once per master table."""
+        return self._beside("cube", self.master(), lambda m: master_cube(m.master))
+
     def curated(self, dataset: str) -> Curated:
         return {"sales": self.sales, "inventory": self.inventory, "feedback": self.feedback}[dataset]()
 

@@ -57,7 +57,6 @@ def stage_feedback(raw: DataFrame, label_map: DataFrame) -> DataFrame:
     bad_age = F.coalesce(F.col("customer_age") > L.MAX_AGE, F.lit(False))
     ticket_key = first_char(norm_key(F.col("ticket_open")))
     staged = first.withColumns({
-        "_recommends_null": F.col("recommends").isNull(),
         "_ticket_unmapped": ~F.coalesce(ticket_key.isin(*TICKET_KNOWN), F.lit(False)),
         "product_rating_imputed": bad_rating,
         "product_rating": F.when(bad_rating, F.lit(None)).otherwise(F.col("product_rating")).cast("double"),
@@ -100,14 +99,14 @@ def feedback_audit(raw: DataFrame, stage: DataFrame, clean: DataFrame) -> AuditL
     log.measure("raw", raw, raw_rows=F.count(F.lit(1)))
     log.measure("stage", stage, stage_rows=F.count(F.lit(1)),
                 rating_flagged=F.count_if("product_rating_imputed"), age_filled=F.count_if(F.col("customer_age").isNull()),
-                recommends_null=F.count_if("_recommends_null"), ticket_unmapped=F.count_if("_ticket_unmapped"),
+                unanswered=F.count_if(F.col("recommends") == L.NO_ANSWER), ticket_unmapped=F.count_if("_ticket_unmapped"),
                 placeholders=F.count_if("_comment_placeholder"))
     log.measure("clean", clean, clean_rows=F.count(F.lit(1)), unreliable=F.count_if(~F.col("reliable")))
     c = F.col
     log.add("cleaning", "feedback_id", "drop duplicate rows, then repeated feedback_id keeping the first by file position", c("raw_rows") - c("stage_rows"))
     log.add("cleaning", "product_rating", "out of range 1-5 or null rating imputed with the median", c("rating_flagged"))
     log.add("cleaning", "customer_age", "implausible ages above 100 to null, impute with the median", c("age_filled"))
-    log.add("cleaning", "recommends", f"map to Si, No or Talvez; anything else labelled {L.NO_ANSWER}", c("recommends_null"))
+    log.add("cleaning", "recommends", f"map to Si, No or Talvez; anything else labelled {L.NO_ANSWER}", c("unanswered"))
     log.add("cleaning", "ticket_open", "normalise mixed encodings to a boolean by the first character", c("ticket_unmapped"))
     log.add("cleaning", "comment_text", f"placeholders and nulls labelled {L.NO_COMMENT}", c("placeholders"))
     log.add("features", "nps_segment", "segment NPS: Promotor >= 50, Pasivo >= 0, else Detractor", c("clean_rows"))

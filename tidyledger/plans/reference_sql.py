@@ -785,6 +785,64 @@ SELECT sale_month, count(*) AS sales, count(*) FILTER (WHERE lag > 7) AS late_sa
   CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM lags GROUP BY sale_month"""),
 })
+REPORTS.update({
+    "uncatalogued_skus": ("master", """
+WITH gaps AS (
+  SELECT sku, count(*) AS sales, sum(revenue_at_risk) AS revenue_at_risk, min(sale_month) AS first_month,
+    max(sale_month) AS last_month FROM master WHERE is_orphan AND sku IS NOT NULL GROUP BY sku
+),
+sold AS (SELECT sku, count(*) AS n FROM master WHERE NOT is_orphan GROUP BY sku),
+near AS (
+  SELECT g.sku, i.sku AS candidate, coalesce(s.n, 0) AS n
+  FROM gaps g JOIN inventory i ON damerau_levenshtein(g.sku, i.sku) = 1 LEFT JOIN sold s ON s.sku = i.sku
+),
+best AS (
+  SELECT sku, count(*) OVER (PARTITION BY sku) AS candidates, candidate FROM near
+  QUALIFY row_number() OVER (PARTITION BY sku ORDER BY n DESC, candidate) = 1
+)
+SELECT g.*, coalesce(b.candidates, 0) AS candidates, b.candidate AS likely_sku FROM gaps g LEFT JOIN best b ON b.sku = g.sku"""),
+    "master_cube": ("master", """
+WITH m AS (
+  SELECT coalesce(channel, '(Sin dato)') AS channel, coalesce(city, '(Sin dato)') AS city,
+    coalesce(warehouse, '(Sin dato)') AS warehouse, coalesce(category, '(Sin dato)') AS category,
+    gross_revenue, revenue_at_risk, margin, nps, is_late, is_orphan, has_feedback FROM master
+)
+SELECT channel, city, warehouse, category, count(*) AS sales, round(coalesce(sum(gross_revenue), 0), 4) AS gross_revenue,
+  round(coalesce(sum(revenue_at_risk), 0), 4) AS revenue_at_risk, round(coalesce(sum(margin), 0), 4) AS margin,
+  count(*) FILTER (WHERE is_late) AS late_sales, count(*) FILTER (WHERE margin < 0) AS loss_sales,
+  count(*) FILTER (WHERE is_orphan) AS orphan_sales, count(*) FILTER (WHERE has_feedback) AS feedback_sales,
+  count(nps) AS nps_sales, round(coalesce(sum(nps), 0), 4) AS nps_sum
+FROM m GROUP BY CUBE (channel, city, warehouse, category) HAVING count(*) > 0"""),
+    "filter_members": ("master", """
+SELECT 'sales' AS dataset, txn_id AS record_id, channel, city, NULL::VARCHAR AS warehouse, NULL::VARCHAR AS category,
+  NULL::VARCHAR AS nps_segment FROM sales
+UNION ALL SELECT 'inventory', sku, NULL, NULL, warehouse, category, NULL FROM inventory
+UNION ALL SELECT 'feedback', feedback_id, NULL, NULL, NULL, NULL, nps_segment FROM feedback"""),
+    "price_slips": ("sales", """
+WITH usual AS (
+  SELECT sku, median(unit_price) AS median_price FROM sales WHERE sku IS NOT NULL AND unit_price > 0
+  GROUP BY sku HAVING count(*) >= 3
+),
+months AS (SELECT sale_month, sum(gross_revenue) AS revenue FROM sales GROUP BY sale_month)
+SELECT s.txn_id, s.sku, s.sale_month, s.unit_price, u.median_price, s.unit_price / u.median_price AS price_ratio,
+  s.gross_revenue, s.gross_revenue / nullif(m.revenue, 0) AS month_share
+FROM sales s JOIN usual u ON u.sku = s.sku LEFT JOIN months m ON m.sale_month = s.sale_month
+WHERE s.unit_price > 0 AND (s.unit_price / u.median_price >= 100 OR s.unit_price / u.median_price <= 0.01)"""),
+    "complaint_terms": ("master", """
+WITH opinions AS (
+  SELECT nps_segment = 'Detractor' AS critic,
+    list_distinct(list_transform(regexp_extract_all(comment_text, '[\\p{L}\\p{M}]+'), lambda w: lower(w))) AS words
+  FROM feedback WHERE nps_segment IN ('Detractor', 'Promotor') AND comment_text <> 'Sin_Comentario'
+),
+totals AS (SELECT count(*) FILTER (WHERE critic) AS critics, count(*) FILTER (WHERE NOT critic) AS fans FROM opinions),
+words AS (
+  SELECT word, count(*) FILTER (WHERE critic) AS detractors, count(*) FILTER (WHERE NOT critic) AS promoters
+  FROM (SELECT critic, unnest(words) AS word FROM opinions) GROUP BY word HAVING count(*) >= 10
+)
+SELECT word, detractors, promoters, detractors / nullif(critics, 0) AS detractor_share, promoters / nullif(fans, 0) AS promoter_share,
+  (detractors / nullif(critics, 0)) / nullif(promoters / nullif(fans, 0), 0) AS lift
+FROM words CROSS JOIN totals"""),
+})
 REPORTS.update({
     "describe_table": ("master", DESCRIBE_BODY),
     "repair_flag_summary": ("master", FLAGS_BODY),

@@ -3,6 +3,8 @@ the narrative recommendations."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +32,20 @@ def label_missing(master: DataFrame) -> DataFrame:
     return master.fillna(L.NO_DATA, subset=DIMENSIONS)
 
 
+# Selections that hold for all tables, and the column each one restricts where a table has it.
+SELECTIONS = {"channels": "channel", "cities": "city", "warehouses": "warehouse", "categories": "category", "segments": "nps_segment"}
+MEMBER_COLUMNS = ["channel", "city", "warehouse", "category", "nps_segment"]
+RECORD_KEYS = {"sales": "txn_id", "inventory": "sku", "feedback": "feedback_id"}
+
+
 def keep_members(df: DataFrame, **chosen: list[str] | None) -> DataFrame:
     """Keep the rows whose columns hold one of the values chosen for them, as in
     ``keep_members(sales, channel=["Online"])``.  ``None`` means no filter and an empty list
-    no rows; nulls never match."""
-    for column, values in chosen.items():
-        if values is not None:
+    no rows; nulls never match.  ``channels``, ``cities``, ``warehouses``, ``categories`` and ``segments`` are
+    selections over all tables: a table without that column stays whole."""
+    for name, values in chosen.items():
+        column = SELECTIONS.get(name, name)
+        if values is not None and (name not in SELECTIONS or column in df.columns):
             df = df.filter(F.col(column).isin(list(values)) if values else F.lit(False))
     return df
 
@@ -52,6 +62,16 @@ def select_members(master: DataFrame, channels: list[str] | None = None, cities:
     return out
 
 
+def filter_members(tables: dict[str, DataFrame], **selections: list[str] | None) -> DataFrame:
+    """The rows of the clean tables that the selections leave, with their key and the columns that can be selected."""
+    if unknown := set(selections) - set(SELECTIONS):
+        raise ValueError(f"not a selection: {sorted(unknown)}")
+    parts = [keep_members(df, **selections).select(
+        F.lit(name).alias("dataset"), F.col(RECORD_KEYS[name]).alias("record_id"),
+        *[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in MEMBER_COLUMNS]) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def filter_master(master: DataFrame, **selections) -> DataFrame:
     return select_members(master, **selections).select(*FILTER_COLUMNS)
 
@@ -178,5 +198,5 @@ def _gid(dims: list[str], dim: str) -> int:
     return gid
 
 
-__all__ = ["executive_report", "facet_values", "filter_master", "keep_members", "label_missing", "ranked",
+__all__ = ["executive_report", "facet_values", "filter_master", "filter_members", "keep_members", "label_missing", "ranked",
            "select_members", "subset_digest", "subset_top_lists"]

@@ -47,6 +47,7 @@ def sales_health_spec(label_map: DataFrame) -> HealthSpec:
     return HealthSpec(
         key=["txn_id"],
         synonyms={"city": city},
+        exclude_outliers=("sale_year",),
         prepare=lambda df: lookup_join(df, norm_key(F.col("city")), city, "_rule_city"),
         rules=sales_rules(),
     )
@@ -64,15 +65,15 @@ def sales_rules() -> dict:
     }
 
 
-def stage_sales(raw: DataFrame, label_map: DataFrame) -> DataFrame:
+def stage_sales(raw: DataFrame, label_map: DataFrame, order: list[str] = POSITION) -> DataFrame:
     """De-duplicate and normalise: everything that needs no statistic of the table.
 
-    Keeps the first record per transaction by file position, trims and upper-cases the
+    Keeps the first record per transaction by ``order`` (file position), trims and upper-cases the
     SKU, parses the date, maps the city, and nulls (with a flag) the quantity, shipping
     and delivery values that the imputers will fill.  Raw forms needed by the audit log
     travel along in underscore columns.
     """
-    first = keep_first(raw.select(*DATA, *POSITION), ["txn_id"], POSITION)
+    first = keep_first(raw.select(*DATA, *order), ["txn_id"], order)
     parsed = parse_date(F.col("sale_date"), DATE_FORMATS)
     days = F.col("delivery_days")
     bad_days = F.coalesce((days < 0) | (days >= L.DAYS_SENTINEL), F.lit(False))
@@ -183,14 +184,14 @@ def sales_audit(raw: DataFrame, stage: DataFrame, clean: DataFrame) -> AuditLog:
 
 
 def curate_sales(spark: SparkSession, raw: DataFrame, label_map: DataFrame, store: TableStore,
-                 null_group: str = "keep", accuracy: int | None = None) -> Curated:
+                 null_group: str = "keep", accuracy: int | None = None, order: list[str] = POSITION) -> Curated:
     """De-duplicate, repair, canonicalise and enrich the raw sales feed.
 
     Writes the staged and the clean table to ``store`` (overwriting) and returns the
     clean table read back, its audit log and its health before and after.
     """
-    stage = store.write("stage/sales", stage_sales(raw, label_map))
+    stage = store.write("stage/sales", stage_sales(raw, label_map, order))
     clean = store.write("sales", fill_sales(stage, null_group, accuracy))
     spec = sales_health_spec(label_map)
     log = sales_audit(raw, stage, clean).to_frame(spark)
-    return Curated(clean, log, lambda: compare_health(health_score(raw.select(*DATA), spec), health_score(clean, spec)))
+    return Curated(clean, log, lambda: compare_health(health_score(raw.select(*DATA), spec), health_score(clean, spec)), stage)

@@ -34,8 +34,11 @@ QUARANTINE_SCHEMA = T.StructType([
 
 @dataclass
 class Ingested:
+    """Typed rows and quarantined lines; ``unkeyed`` lists the rows without a transaction id like quarantined lines."""
+
     rows: DataFrame
     quarantine: DataFrame
+    unkeyed: DataFrame
 
 
 def file_encodings(lines: DataFrame) -> DataFrame:
@@ -110,4 +113,6 @@ def parse_lines(lines: DataFrame, store=None) -> Ingested:
     rows = checked.filter(F.col("_reason").isNull()).select(*HEADER, "file_name", "line_no")
     quarantine = checked.filter(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", F.col("_reason").alias("reason"), "line")
-    return Ingested(rows, quarantine)
+    unkeyed = checked.filter(F.col("_reason").isNull() & F.col("txn_id").isNull()).select(
+        "file_name", "line_no", F.lit("missing_txn_id").alias("reason"), "line")
+    return Ingested(rows, quarantine, unkeyed)
