@@ -9,7 +9,7 @@ from tests.compare import same_rows
 from tidyledger import jobs
 from tidyledger.plans.reference_sql import all_reference_sql, reference_sql
 
-FEEDS = ["txn_feed", "stock_feed", "feedback_feed", "label_map"]
+FEEDS = ["txn_feed", "stock_feed", "feedback_feed", "label_map", "stock_history", "carrier_feed"]
 
 
 def _duck(folder):

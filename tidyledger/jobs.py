@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyledger.plans import catalogue_gaps, late_risk, prices, satisfaction
+from tidyledger.plans import catalogue_gaps, demand, freight, late_risk, prices, satisfaction, snapshots
 from tidyledger.plans import feedback_analysis as FA
 from tidyledger.plans import master as master_plan
 from tidyledger.plans import inventory_analysis as IA
@@ -403,6 +403,33 @@ def price_slips(spark: SparkSession, source_dir: str, factor: float = 100) -> Da
     return prices.price_slips(_table(spark, source_dir, "sales"), factor)
 
 
+def snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed from each stock snapshot to the next."""
+    cat = _cat(spark, source_dir)
+    return snapshots.snapshot_changes(cat.feed("stock_history"), cat.store)
+
+
+def frozen_stock(spark: SparkSession, source_dir: str, min_days: int = 90) -> DataFrame:
+    return snapshots.frozen_stock(_cat(spark, source_dir).feed("stock_history"), _table(spark, source_dir, "sales"), min_days)
+
+
+def oversold_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshots.oversold_sales(_cat(spark, source_dir).feed("stock_history"), _table(spark, source_dir, "sales"))
+
+
+def freight_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    cat = _cat(spark, source_dir)
+    return freight.freight_audit(cat.feed("carrier_feed"), cat.sales().clean, cat.store)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last three months as forecast from earlier ones; the next three months are written as a table."""
+    cat = _cat(spark, source_dir)
+    tried, following = demand.demand_forecast(cat.sales().clean)
+    cat.store.write("demand/next_months", following)
+    return tried
+
+
 # --- report digests --------------------------------------------------------------
 
 def executive_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -843,6 +843,69 @@ SELECT word, detractors, promoters, detractors / nullif(critics, 0) AS detractor
   (detractors / nullif(critics, 0)) / nullif(promoters / nullif(fans, 0), 0) AS lift
 FROM words CROSS JOIN totals"""),
 })
+SNAPSHOTS = f"""
+snaps AS (
+  SELECT snapshot_date, upper({trim('sku')}) AS sku, warehouse, stock, unit_cost FROM stock_history
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, upper({trim('sku')}) ORDER BY file_name, line_no) = 1
+)"""
+
+REPORTS.update({
+    "snapshot_changes": ("sales", f"""
+WITH {SNAPSHOTS},
+dates AS (SELECT d AS snapshot_date, lag(d) OVER (ORDER BY d) AS previous_date FROM (SELECT DISTINCT snapshot_date AS d FROM snaps)),
+later AS (SELECT * FROM snaps JOIN dates USING (snapshot_date) WHERE previous_date IS NOT NULL),
+earlier AS (SELECT s.*, d.snapshot_date AS next_date FROM snaps s JOIN dates d ON d.previous_date = s.snapshot_date)
+SELECT coalesce(l.snapshot_date, e.next_date) AS snapshot_date, coalesce(l.sku, e.sku) AS sku,
+  coalesce(l.previous_date, e.snapshot_date) AS previous_date,
+  CASE WHEN e.sku IS NULL THEN 'added' WHEN l.sku IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  e.warehouse AS warehouse_before, l.warehouse AS warehouse_after, e.stock AS stock_before, l.stock AS stock_after,
+  e.unit_cost AS unit_cost_before, l.unit_cost AS unit_cost_after
+FROM later l FULL JOIN earlier e ON e.next_date = l.snapshot_date AND e.sku = l.sku
+WHERE e.sku IS NULL OR l.sku IS NULL OR e.warehouse IS DISTINCT FROM l.warehouse OR e.stock IS DISTINCT FROM l.stock
+  OR e.unit_cost IS DISTINCT FROM l.unit_cost"""),
+    "frozen_stock": ("sales", f"""
+WITH {SNAPSHOTS},
+latest AS (SELECT * FROM snaps WHERE snapshot_date = (SELECT max(snapshot_date) FROM snaps) AND stock > 0),
+days AS (SELECT DISTINCT snapshot_date AS d FROM snaps),
+breaks AS (
+  SELECT l.sku, max(days.d) FILTER (WHERE s.stock IS DISTINCT FROM l.stock) AS last_break
+  FROM latest l CROSS JOIN days LEFT JOIN snaps s ON s.sku = l.sku AND s.snapshot_date = days.d GROUP BY l.sku
+),
+frozen AS (
+  SELECT l.*, (SELECT min(d) FROM days WHERE b.last_break IS NULL OR d > b.last_break) AS frozen_since
+  FROM latest l JOIN breaks b ON b.sku = l.sku
+)
+SELECT sku, warehouse, stock, stock * unit_cost AS stock_value, frozen_since,
+  CAST(date_diff('day', frozen_since, snapshot_date) AS INTEGER) AS frozen_days,
+  coalesce((SELECT sum(quantity) FROM sales s WHERE s.sku = f.sku AND s.sale_date > f.frozen_since
+            AND s.sale_date <= f.snapshot_date), 0) AS units_sold
+FROM frozen f WHERE date_diff('day', frozen_since, snapshot_date) >= 90"""),
+    "oversold_sales": ("sales", f"""
+WITH {SNAPSHOTS},
+dated AS (
+  SELECT s.txn_id, s.sku, s.sale_date, s.is_late, k.snapshot_date, k.stock
+  FROM sales s ASOF JOIN (SELECT * FROM snaps WHERE stock >= 0) k ON k.sku = s.sku AND s.sale_date > k.snapshot_date
+),
+summed AS (
+  SELECT d.*, (SELECT sum(quantity) FROM sales x WHERE x.sku = d.sku AND x.sale_date > d.snapshot_date
+               AND x.sale_date <= d.sale_date) AS units_since FROM dated d
+)
+SELECT txn_id, sku, sale_date, snapshot_date, stock, units_since, units_since - stock AS shortfall, is_late
+FROM summed WHERE units_since > stock"""),
+    "freight_audit": ("sales", f"""
+WITH named AS (SELECT c.*, s.txn_id FROM carrier_feed c JOIN sales s ON s.txn_id = upper({trim('c.order_ref')})),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY txn_id, carrier, picked_up, delivered, town, item, units, declared_value, charged) AS n
+  FROM named
+),
+billed AS (
+  SELECT txn_id, count(*) AS bills, round(sum(charged), 4) AS charged,
+    round(coalesce(sum(charged) FILTER (WHERE n > 1), 0), 4) AS repeated_charge FROM numbered GROUP BY txn_id
+)
+SELECT b.*, s.shipping_cost, s.shipping_cost_imputed, round(b.charged - b.repeated_charge - s.shipping_cost, 4) AS difference,
+  round(s.gross_revenue - (b.charged - b.repeated_charge), 4) AS net_revenue_billed
+FROM billed b JOIN sales s ON s.txn_id = b.txn_id"""),
+})
 REPORTS.update({
     "describe_table": ("master", DESCRIBE_BODY),
     "repair_flag_summary": ("master", FLAGS_BODY),
