@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyledger.plans import catalogue_gaps, demand, freight, late_risk, prices, satisfaction, snapshots
+from tidyledger.plans import catalogue_gaps, demand, freight, late_risk, parcels, prices, satisfaction, snapshots
 from tidyledger.plans import feedback_analysis as FA
 from tidyledger.plans import master as master_plan
 from tidyledger.plans import inventory_analysis as IA
@@ -422,6 +422,12 @@ def freight_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return freight.freight_audit(cat.feed("carrier_feed"), cat.sales().clean, cat.store)
 
 
+def match_carrier_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sale behind each parcel that carriers bill, whether the bill names it or not."""
+    cat = _cat(spark, source_dir)
+    return parcels.match_carrier_bills(cat.feed("carrier_feed"), cat.sales().clean, cat.store)
+
+
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last three months as forecast from earlier ones; the next three months are written as a table."""
     cat = _cat(spark, source_dir)
