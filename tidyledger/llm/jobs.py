@@ -95,11 +95,8 @@ def piece_model(folder: str | None = None) -> bytes:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to its exact text."""
-    model = piece_model()
-    encoded = pieces.encode_texts(read(spark, folder, "documents").select("doc_id", "text"), model)
-    decoded = pieces.decode_texts(encoded, model)
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    encoded = pieces.encode_texts(read(spark, folder, "documents").select("doc_id", "text"), piece_model(), check_col="round_trip")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

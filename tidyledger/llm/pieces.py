@@ -31,10 +31,11 @@ from tidyledger.llm.tokens import mix
 GAP = "▁"
 BASE = np.uint64(0xD6E8FEB86659FD93)
 NO_RANK = np.int64(1) << 40
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 21
+ROWS_AT_ONCE = 1024
 WORDS_AT_ONCE = 1 << 15
-# Segmented words a Python worker remembers before it starts afresh; this bounds memory, not results.
-MOST_KNOWN = 1_000_000
+# Bytes of segmented words that a Python worker remembers before it starts afresh; this bounds memory, not results.
+KNOWN_BYTES = 1 << 26
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -255,7 +256,7 @@ class PieceModel:
         powers = np.cumprod(np.full(int(length.max()), BASE), dtype=np.uint64)
         hashes = mix(np.add.reduceat(chars * powers[runs(np.zeros_like(start), length)], start))
         distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > MOST_KNOWN:
+        if 3 * self.known.nbytes + self.known_ids.nbytes > KNOWN_BYTES:
             self.forget()
         place = np.searchsorted(self.known, distinct)
         new = np.append(self.known, np.uint64(0))[place] != distinct
@@ -300,51 +301,52 @@ def in_batches(texts: list[str]) -> Iterator[list[str]]:
         yield held
 
 
-def _run_on_texts(docs: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
-    """``docs`` with the column ``target`` made from ``source`` by ``convert`` (Arrow to Arrow)."""
-    if target in docs.columns:
-        raise ValueError(f"docs already has a column {target}")
+def _add_columns(docs: DataFrame, source: str, targets: dict[str, str], convert) -> DataFrame:
+    """``docs`` with the columns ``targets`` (names and types) that ``convert`` makes from ``source``, some rows at a time."""
+    if taken := [t for t in targets if t in docs.columns]:
+        raise ValueError(f"docs already has columns {taken}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, convert(batch.column(source))], [*batch.schema.names, target])
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(first, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*some.columns, *convert(some.column(source))], [*batch.schema.names, *targets])
 
-    schema = docs.withColumn(target, F.lit(None).cast(kind)).schema
+    schema = docs.withColumns({t: F.lit(None).cast(kind) for t, kind in targets.items()}).schema
     return docs.mapInArrow(run, schema)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids", check_col: str | None = None) -> DataFrame:
     """``docs`` with ``ids_col``, the piece ids of each text under the serialized ``model``.
 
-    A null text has null ids and an empty one has none.  All other columns stay as they are;
-    an empty table gives an empty result.  The model (its size does not depend on the data) is
-    broadcast.
+    A null text has null ids and an empty one has none.  With ``check_col`` the ids are decoded at once, and that column
+    says whether they give the exact text (true for null).  All other columns stay as they are; an empty table gives an
+    empty result.  The model (its size does not depend on the data) is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel.parse(model))
 
-    def convert(texts: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        ids, counts, same = [np.empty(0, np.int32)], [np.empty(0, np.int64)], []
         for some in in_batches([t or "" for t in texts.to_pylist()]):
             found, n = shared.value.encode(some)
             ids.append(found.astype(np.int32))
             counts.append(n)
+            if check_col:
+                same += [a == b for a, b in zip(some, shared.value.decode(found, n), strict=True)]
         at = pa.array(bounds(np.concatenate(counts)).astype(np.int32), mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False))
-        return pa.ListArray.from_arrays(at, pa.array(np.concatenate(ids).astype(np.int32)))
+        lists = pa.ListArray.from_arrays(at, pa.array(np.concatenate(ids)))
+        return [lists, pa.array(same, pa.bool_())] if check_col else [lists]
 
-    return _run_on_texts(docs, text_col, ids_col, "array<int>", convert)
+    return _add_columns(docs, text_col, {ids_col: "array<int>"} | ({check_col: "boolean"} if check_col else {}), convert)
 
 
 def decode_texts(rows: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
     """``rows`` with ``text_col``, the text that each row's piece ids stand for; null for null ids."""
     shared = rows.sparkSession.sparkContext.broadcast(PieceModel.parse(model))
 
-    def convert(lists: pa.Array) -> pa.Array:
+    def convert(lists: pa.Array) -> list[pa.Array]:
         ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        texts = []
-        for first in range(0, len(lists), 512):
-            upto = bounds(counts)[[first, min(first + 512, len(lists))]]
-            texts += shared.value.decode(ids[upto[0]:upto[1]], counts[first:first + 512])
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        return [pa.array(shared.value.decode(ids, counts), pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))]
 
-    return _run_on_texts(rows, ids_col, text_col, "string", convert)
+    return _add_columns(rows, ids_col, {text_col: "string"}, convert)
