@@ -53,23 +53,36 @@ def test_shards_are_even_and_growth_moves_few_slots(spark, tmp_path):
     assert 30 < len(moved) < 90 and moved.count(4) > 0.8 * len(moved)
 
 
-def test_language_model_is_proper_and_counts_match(spark):
+def test_language_model_equals_plain_counts_and_is_proper(spark, monkeypatch):
+    learned = []
+    learn = interpolation.learn_weights
+    monkeypatch.setattr(interpolation, "learn_weights", lambda *given: learned.append(learn(*given)) or learned[-1])
     texts = ["a b a b c", "A b", "", None, "b c d", "new words here", "a b a b c"] * 3
     df = docs(spark, [(i, t, None) for i, t in enumerate(texts)])
     rows = interpolation.score_texts(df, F.col("doc_id") % 7 != 5, block_bytes=20).collect()
     split = [(t or "").lower().split() + [None] for t in texts]
-    seen = Counter(w for i, t in enumerate(split) if i % 7 != 5 for w in t)
-    total, types = sum(seen.values()), len(seen)
+    train = [t for i, t in enumerate(split) if i % 7 != 5]
+    seen, follows = Counter(w for t in train for w in t), Counter(p for t in train for p in zip([None, *t], t, strict=False))
+    total, types, weights = sum(seen.values()), len(seen), learned[0]
+
+    def chance(before, word):
+        after, alone, equal = weights[seen[before].bit_length()]
+        return after * (follows[before, word] / seen[before] if seen[before] else 0) + alone * seen[word] / total + equal / (types + 1)
+
     for r in rows:
         words = split[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in seen for w in words), total)
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (types + 1))) for w in words))
-    # The next word after "a b", over all known words and one unknown, has total probability one.
-    after = docs(spark, [(i, t, "t") for i, t in enumerate(texts)] + [(100 + i, w, "q") for i, w in enumerate(["a", "b", "c", "d", "zzz"])]
-                 + [(200, "", "q")])
-    scored = {r.doc_id: r.score for r in interpolation.score_texts(after, F.col("source") == "t").collect()}
-    assert len(rows) == len(texts) and all(s < 0 for s in scored.values())
-    assert interpolation.score_texts(docs(spark, []), F.lit(True)).count() == 0
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip([None, *words], words, strict=False)))
+    # After any context, all known words and one unknown have total probability one.
+    for before in [*seen, "never seen"]:
+        assert sum(chance(before, w) for w in [*seen, "unknown"]) == pytest.approx(1)
+    assert len(rows) == len(texts) and interpolation.score_texts(docs(spark, []), F.lit(True)).count() == 0
+
+
+def test_buckets_without_evidence_follow_their_neighbours():
+    weights = interpolation.settle(np.tile([[0.5, 0.3, 0.2]], (interpolation.BUCKETS, 1)) * 1.0, [3])
+    assert weights[0].tolist() == pytest.approx([0, 0.6, 0.4]) and weights[9].tolist() == pytest.approx([0.5, 0.3, 0.2])
 
 
 def test_pieces_equal_the_sentencepiece_library_and_decode_back(spark):

@@ -144,18 +144,28 @@ def evidence(texts: pa.Table, answers: pa.Table) -> pa.Table:
                      "word": seen[2].astype(np.int64), "times": times.astype(np.int64)})
 
 
+def settle(weights: np.ndarray, learned: list[int]) -> np.ndarray:
+    """Weights for all buckets from those of the ``learned`` ones: others take the weights of the nearest, and the
+    first bucket, where no word has followed the context yet, trusts only the other two estimates."""
+    nearest = [min(learned, key=lambda k: abs(k - bucket)) for bucket in range(BUCKETS)] if learned else range(BUCKETS)
+    out = weights[list(nearest)].copy()
+    out[0, 0] = 0
+    return out / out.sum(axis=1, keepdims=True)
+
+
 def learn_weights(rows: DataFrame, types: int, tokens_left: int, rounds: int = ROUNDS) -> np.ndarray:
     """The weights of the three estimates in each bucket of context frequency, by expectation-
-    maximisation.  A bucket without evidence keeps equal weights."""
-    weights = np.full((BUCKETS, 3), 1 / 3)
+    maximisation.  Without any evidence all estimates count alike."""
+    weights = settle(np.full((BUCKETS, 3), 1 / 3), [])
     for _ in range(rounds):
         after, word, equal = (F.get(F.lit(weights[:, k].tolist()), F.col("bucket")) * p for k, p in enumerate(
             (F.col("after"), F.col("word") / F.lit(float(max(tokens_left, 1))), F.lit(1 / (types + 1)))))
         whole = after + word + equal
         sums = rows.groupBy("bucket").agg(*[F.sum(F.col("times") * p / whole) for p in (after, word, equal)]).collect()
-        before, weights = weights, np.full((BUCKETS, 3), 1 / 3)
+        found = np.full((BUCKETS, 3), 1 / 3)
         for bucket, *expected in sums:  # one row per bucket; a third of an observation each keeps weights positive
-            weights[bucket] = (np.array(expected) + 1 / 3) / (sum(expected) + 1)
+            found[bucket] = (np.array(expected) + 1 / 3) / (sum(expected) + 1)
+        before, weights = weights, settle(found, [r.bucket for r in sums])
         if np.abs(weights - before).max() < 1e-4:
             break
     return weights
@@ -175,7 +185,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    spread = F.xxhash64("id", F.substring("text", 1, 64))
+    spread = F.xxhash64("id", "text")
     deleted = F.col("train") & (F.pmod(F.xxhash64(F.lit(1), spread), F.lit(HELD_OUT_PART)) == 0)
     # Deleted texts have blocks of their own, numbered after the others.
     rows = (rows.withColumn("deleted", deleted).withColumn("shards", F.lit(blocks))
