@@ -24,7 +24,7 @@ from tidyledger.llm.tokens import mix, slices, whole_text, word_hashes, words
 from tidyledger.operators.sizing import materialize
 
 END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text, and for the context of its first word
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 HELD_OUT_PART = 10
 BUCKETS = 64
 ROUNDS = 20
