@@ -5,6 +5,8 @@ import io
 import math
 import os
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tidyledger.llm import interpolation, jobs, mixing, pieces, slots, surrogates, toxicity, url_lists
+from tidyledger.session import shared_dir
 
 
 def docs(spark, rows):
@@ -158,14 +161,16 @@ def test_surrogates_keep_identity_format_and_distinctness(spark):
 
 # Made-up persons and numbers.
 ENTITIES = ["42.lee@acme.org", "190.137.223.204", "10.1.2.3", "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005",
-            "+1 (826) 555-4081", "+49 30 12345678", "(826) 555-4081", "826-555-4082", "Mr Smith", "Mrs Anna Lee"]
+            "+1 (826) 555-4081", "+49 30 12345678", "(826) 555-4081", "826-555-4082", "Mr Smith", "Mrs Anna Lee",
+            "020 7946 0958", "123-45-6789", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "fe80::1ff:fe23:4567:890a", "Jane Doe", "Dr. Ann Lee"]
 
 
 @pytest.mark.parametrize("first", ENTITIES)
 @pytest.mark.parametrize("second", ENTITIES)
 def test_neighbouring_entities_are_told_apart(first, second):
     alone = [e for part in (first, second) for _, _, e in surrogates.find_entities(part)]
-    assert len(alone) >= 2 and [e for _, _, e in surrogates.find_entities(f"{first} {second}")] == alone
+    assert len(alone) >= 2 and all(surrogates.find_entities(part) for part in (first, second))
+    assert [e for _, _, e in surrogates.find_entities(f"{first} {second}")] == alone
 
 
 @pytest.mark.parametrize("text", ["12 4111111111111111", "4111 1111 1111 1111 123", "7 4111 1111 1111 1111 12/27"])
@@ -181,6 +186,24 @@ def test_later_mentions_of_titled_names_are_found():
         ("Andrea", "given f"), ("Ray", "family"), ("Andrea", "given f"), ("Andrea", "given m"), ("Schmidt-Lee", "family"), ("Andrea", "given m")]
 
 
+def test_times_slices_and_plain_words_are_no_entities():
+    assert surrogates.find_entities("At 12:30:45 on 2024-01-05, x[1::2] and std::add; Smith and John agreed. AB12 3456 7890 1234 567") == []
+
+
+def test_personal_data_is_not_written_to_the_shared_folder(spark):
+    """Made-up persons and numbers; many women, so that some draw a surrogate twice."""
+    folder = Path(urlparse(shared_dir(spark)).path)
+    before = set(folder.rglob("part-*"))
+    texts = ["Mrs Xandriella Quorvath, xq77@quorvath.org, 4111 1111 1111 1111, GB82 WEST 1234 5698 7654 32",
+             *[f"Ms Zyl{a}{b} Quorvath" for a in "abcdefghijklmnop" for b in "abcdefghijklmnopqrst"]]
+    out = surrogates.replace_personal_data(docs(spark, [(i, t, None) for i, t in enumerate(texts)]), b"secret")
+    names = [r.text.split()[1] for r in out.collect()]
+    assert len(set(names)) == len(texts) and all(n.isalpha() and n.istitle() for n in names)
+    stored = b"".join(f.read_bytes() for f in set(folder.rglob("part-*")) - before).lower()
+    assert surrogates.digest(("family", "quorvath"), b"secret").encode() in stored
+    assert not [v for v in (b"quorvath", b"xandriella", b"zyl", b"xq77", b"411111", b"west1234") if v in stored]
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = dt.datetime(2024, 1, 1)
     at = [day + dt.timedelta(days=i) for i in range(10)]
