@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tidyledger.llm import embeddings, polyhash, simhash
-from tidyledger.llm.linking import connected_components
+from tidyledger.llm.linking import connected_components, join_groups
 
 TEXTS = [None, "", " ", "a  b\tc", "a b c", "A b c", "one two three four five six seven", "one two three four five six seven",
          "x" * 5000, "x" * 4999 + "y", "tail\n", "tail ", "long " * 3000, "long " * 3000 + "end"]
@@ -26,9 +26,11 @@ def components(ids, near):
     return root
 
 
+@pytest.mark.parametrize("broadcast", [0, polyhash.SHARED_PRINTS])
 @pytest.mark.parametrize("primes", [polyhash.PRIMES, ((3, 2), (5, 2))])
-def test_exact_duplicates_equal_grouping_by_text(spark, primes):
+def test_exact_duplicates_equal_grouping_by_text(spark, monkeypatch, primes, broadcast):
     """Tiny moduli make different texts share a fingerprint; the comparison must part them."""
+    monkeypatch.setattr(polyhash, "SHARED_PRINTS", broadcast)
     groups = {}
     for i, t in enumerate(TEXTS):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", t or ""), []).append(i)
@@ -99,6 +101,19 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch, piece_rows):
     assert all(r.n_links == sum(i in pair for pair in near) and r.kept == (r.component_id == i) for i, r in found.items())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_of_hot_groups_meet_their_group_once(spark, how):
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate([7] * 50 + [1, 2, None, 3, 3])], "k long, i long")
+    groups = spark.createDataFrame([(7, "hot"), (1, "one"), (3, "three"), (9, "none")], "k long, name string")
+    joined = join_groups(rows, groups, ["k"], [7, 9], how)
+    assert sorted(map(str, joined.collect())) == sorted(map(str, rows.join(groups, "k", how).collect()))
+
+
+def test_components_of_a_star_with_many_rays(spark):
+    edges = spark.createDataFrame([(i, 0) for i in range(1, 3000)] + [(2999, 3000), (4001, 4000)], "a long, b long")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 3001)} | {(4001, 4000)}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 41)} | {(101, 100)}

@@ -10,10 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.operators.sizing import materialize
+from tidyledger.operators.skew import hot_keys, in_list
 
 PIECE_ROWS = 2048
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], hot: list, how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``groups``, which holds each key once, without a crowded task.
+
+    Rows whose first key column is one of the ``hot`` values are dealt over all partitions of the shuffle,
+    and each of these gets a copy of the groups with that value.  ``rows`` must come from stored tables
+    without a shuffle in between, so that a task run again deals them alike.
+    """
+    tasks, is_hot = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), in_list(on[0], hot)
+    dealt = rows.withColumn("_task", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(tasks))).otherwise(F.lit(0)).cast("int"))
+    copied = groups.withColumn("_task", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(copied, [*on, "_task"], how).drop("_task")
+
+
 def split_buckets(rows: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Split crowded buckets without losing a pair.
 
@@ -79,7 +93,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while now != seen:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
-        larger = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        # The smallest node of a large group has most of its links.
+        larger = (join_groups(edges, lowest.withColumnRenamed("a", "b"), ["b"], hot_keys(edges, "b"))
+                  .select("a", F.col("low").alias("b")).distinct())
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = (larger.join(lowest, "a").select(F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("e"))
                    .select("e.a", F.col("e.low").alias("b")).filter("a > b").distinct())

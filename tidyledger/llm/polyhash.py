@@ -16,13 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyledger.llm.linking import join_groups
 from tidyledger.llm.tokens import slices, whole_text
-from tidyledger.operators.sizing import materialize
+from tidyledger.operators.sizing import fits_broadcast, materialize
+from tidyledger.operators.skew import hot_keys
 
 # Two prime moduli below 2^31 (products fit 64 bits) with a base each.
 PRIMES = ((2147483647, 1103515245), (2147483629, 214013))
 CHUNK_BYTES = 256
 CHUNK_CHARS = 1 << 16
+# Up to this many shared fingerprints (8 bytes each) go to every task, so that texts need no shuffle.
+SHARED_PRINTS = 1_000_000
 
 
 def powers(base: int, exponents: np.ndarray, prime: int) -> np.ndarray:
@@ -95,24 +99,27 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                         one_space(whole_text(text_col)).alias("text"))
-    texts = texts.withColumns({"sha": F.sha2("text", 256), "length": F.octet_length("text").cast("long")})
-    digests = materialize(fingerprinted(texts, ["id", "text_key", "sha", "length"], primes))
-
-    shared = digests.groupBy("print", "length").agg(F.count("*").alias("n")).filter("n > 1").select("print", "length")
-    suspects = fingerprinted(texts, ["length", "text"], primes).join(shared, ["print", "length"], "left_semi")
-    chunks = suspects.select("print", "length", F.posexplode(F.transform(
+    digests = materialize(fingerprinted(texts.withColumn("sha", F.sha2("text", 256)), ["id", "text_key", "sha"], primes))
+
+    hot = hot_keys(digests, "print")
+    shared = materialize(digests.groupBy("print").count().filter("count > 1").select("print"))
+    suspects = fingerprinted(texts, ["text"], primes)
+    if fits_broadcast(shared, SHARED_PRINTS):
+        suspects = suspects.join(F.broadcast(shared), "print", "left_semi")
+    else:
+        suspects = join_groups(suspects, shared, ["print"], hot)
+    chunks = suspects.select("print", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.floor(F.char_length("text") / CHUNK_CHARS).cast("int")),
         lambda i: F.substring("text", i * CHUNK_CHARS + 1, F.lit(CHUNK_CHARS)))).alias("chunk", "part"))
-    # Equal texts have one value per chunk.  Grouping by a struct keeps Spark from reusing the join's
-    # partitions, so the join may split a text with very many copies over several tasks, each of which
-    # passes on only its least and greatest value.
-    differ = (chunks.groupBy(F.struct("print", "length", "chunk").alias("place")).agg(F.min("part").alias("low"), F.max("part").alias("high"))
-              .filter("low <> high").select("place.print", "place.length").distinct().withColumn("differ", F.lit(True)))
+    # Equal texts have one value per chunk, and each task passes on only the least and greatest value it met.
+    # The last chunk of a text is never full, so it also tells texts of different lengths apart.
+    differ = (chunks.groupBy("print", "chunk").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+              .filter("low <> high").select("print").distinct().withColumn("differ", F.lit(True)))
     # Different texts with one fingerprint are told apart by their SHA-256.
-    marked = digests.join(differ, ["print", "length"], "left").withColumn("apart", F.when(F.col("differ"), F.col("sha")).otherwise(F.lit("")))
-    marked = marked.select("id", "text_key", "sha", "print", "length", "apart")
-    groups = marked.groupBy("print", "length", "apart").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return (marked.join(groups, ["print", "length", "apart"])
+    marked = materialize(join_groups(digests, differ, ["print"], hot, "left")
+                         .withColumn("apart", F.when(F.col("differ"), F.col("sha")).otherwise(F.lit(""))).drop("differ"))
+    groups = marked.groupBy("print", "apart").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    return (join_groups(marked, groups, ["print", "apart"], hot)
             .select(F.col("id").alias(id_col), "keep_id", "group_size", F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"),
                     F.col("sha").alias("text_sha256"), "text_key"))
 
