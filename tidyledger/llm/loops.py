@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidyledger.llm.tokens import mix, slices, words
 
 BASE = np.uint64(0xD6E8FEB86659FD93)
+BATCH_BYTES = 1 << 19  # texts of about this size together advance in one go
 RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
 
@@ -187,7 +188,7 @@ def collapse_runs(docs: DataFrame, text_col: str = "text", runs_col: str = "runs
         for batch in batches:
             at, texts = batch.schema.get_field_index(text_col), batch.column(text_col)
             first = 0
-            for data, offsets in slices(texts.fill_null("")):
+            for data, offsets in slices(texts.fill_null(""), BATCH_BYTES):
                 collapsed, found = collapse(data, offsets, powers, least_length)
                 part = batch.slice(first, len(collapsed))
                 first += len(collapsed)
