@@ -21,3 +21,9 @@ def test_all_pairs_are_found_once(spark):
     found = [tuple(r) for r in one_error_apart(frame(left, "x"), frame(right, "y"), "x", "y").collect()]
     assert sorted(found) == sorted((a, b) for a in set(left) for b in set(right) if one_edit(a, b))
     assert one_error_apart(frame([], "x"), frame(right, "y"), "x", "y").count() == 0
+
+
+def test_forms_are_not_sent_to_every_task(spark, capsys):
+    keys = spark.range(100).selectExpr("cast(id as string) as x", "cast(id + 50 as string) as y").localCheckpoint()
+    one_error_apart(keys, keys, "x", "y").explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan

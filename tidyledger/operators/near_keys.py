@@ -34,6 +34,7 @@ def one_error_apart(left: DataFrame, right: DataFrame, left_col: str, right_col:
     either_whole = (F.col("_a_place") == 0) != (F.col("_b_place") == 0)
     both_short = (F.col("_a_place") > 0) & (F.col("_b_place") > 0)
     swapped = (apart == 1) & (F.col("_a_left_out") == F.col("_b_left_out"))
-    return (forms(left, left_col, "a").join(forms(right, right_col, "b"), "form")
+    # The forms are many times the keys that their size is judged by, so neither side may be broadcast.
+    return (forms(left, left_col, "a").join(forms(right, right_col, "b").hint("merge"), "form")
             .filter((F.col(left_col) != F.col(right_col)) & (either_whole | both_short & ((apart == 0) | swapped)))
             .select(left_col, right_col).distinct())
