@@ -9,6 +9,7 @@ from tidyledger import jobs
 from tidyledger.operators.quantiles import uneven_group_medians
 from tidyledger.operators.regression import least_squares
 from tidyledger.plans import late_risk
+from tidyledger.plans.store import TableStore
 from tidyledger.plans.catalog import catalog_for
 from tidyledger.plans.cube import FIGURES, master_cube, selection_figures
 from tidyledger.plans.reports import filter_members, select_members
@@ -101,3 +102,11 @@ def test_late_orders_are_ranked_and_calibrated(spark, tmp_path):
     unseen = orders.limit(1).withColumns({"city": F.lit("Nowhere"), "sale_date": F.lit("2026-01-01").cast("date")})
     assert 0 < late_risk.score_orders(PipelineModel.load(f"{tmp_path}/model"), unseen).first().late_probability < 1
     assert late_risk.late_delivery_risk(orders.limit(0), stage, f"{tmp_path}/none").count() == 0
+
+
+def test_orders_are_joined_once_for_all_steps(spark, tmp_path):
+    place = {c: F.lit("x") for c in late_risk.PLACE}
+    sales = spark.range(200).select(F.col("id").cast("string").alias("txn_id"), F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") / 2).cast("int")).alias("sale_date"),
+                                    F.when(F.col("id") % 3 == 0, 20.0).otherwise(3.0).alias("delivery_days"))
+    rows = late_risk.late_delivery_risk(sales.withColumns(place), sales, f"{tmp_path}/model", TableStore(spark, f"{tmp_path}/tables"))
+    assert rows.count() == 40 and spark.read.parquet(f"{tmp_path}/tables/models/orders").count() == 200

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.plans import labels as L
+from tidyledger.plans.store import TableStore
 
 FEATURES = 1 << 12
 TRAIN_SHARE = 0.8
@@ -44,11 +45,13 @@ def cutoff_date(orders: DataFrame, share: float = TRAIN_SHARE):
     return days.select("sale_date", (so_far >= F.lit(share) * total).alias("reached")).filter("reached").agg(F.min("sale_date")).first()[0]
 
 
-def late_delivery_risk(master: DataFrame, stage: DataFrame, model_path: str) -> DataFrame:
+def late_delivery_risk(master: DataFrame, stage: DataFrame, model_path: str, store: TableStore | None = None) -> DataFrame:
     """Every order after the cutoff date with its probability to arrive late, and whether it did.
 
-    The fitted model is saved under ``model_path``; ``score_orders`` applies it to new orders."""
-    orders = with_features(timed_orders(master, stage))
+    The fitted model is saved under ``model_path``; ``score_orders`` applies it to new orders.
+    With a ``store`` the joined orders are written once, else each step joins them anew."""
+    timed = timed_orders(master, stage)
+    orders = with_features(store.write("models/orders", timed) if store else timed)
     cutoff = cutoff_date(orders)
     earlier = orders.filter(F.col("sale_date") <= F.lit(cutoff)).withColumn("label", F.col("is_late").cast("double"))
     later = orders.filter(F.col("sale_date") > F.lit(cutoff))
