@@ -1,7 +1,8 @@
 """Join each customer opinion to its sale while both feeds stream in.
 
 The join is Spark's stream-to-stream join without a watermark: either side waits in the state store for as long as it
-takes, so nothing is dropped for lateness.  It delivers every pair of records as soon as both have arrived.  A second query
+takes, so nothing is dropped for lateness.  That state grows with both feeds, so it is kept in RocksDB on local disk, also
+in sessions whose state stores are held in memory.  It delivers every pair of records as soon as both have arrived.  A second query
 lists the opinions themselves.  Records can be replaced by others with a smaller file position; so readers take, per
 opinion, the pair with the smallest positions, whatever the order in which the records came.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyledger.session import join_path
+from tidyledger.session import ROCKSDB, STATE_STORE, join_path, setting
 
 SALES = "txn_id string, channel string, ship_status string, delivery_days bigint, file_name string, line_no bigint, arrived_at timestamp"
 OPINIONS = "feedback_id string, txn_id string, nps double, ticket_open string, file_name string, line_no bigint, arrived_at timestamp"
@@ -38,7 +39,8 @@ def start_feedback_join(spark: SparkSession, sales: str, opinions: str, target:
 
     rated = feed(opinions, OPINIONS, "opinion").withColumnRenamed("arrived_at", "feedback_arrived_at")
     sold = feed(sales, SALES, "sale").withColumnRenamed("arrived_at", "sale_arrived_at")
-    return [start(rated.select("feedback_id", "opinion_place"), "opinions"), start(rated.join(sold, "txn_id"), "pairs")]
+    with setting(spark, STATE_STORE, ROCKSDB):
+        return [start(rated.select("feedback_id", "opinion_place"), "opinions"), start(rated.join(sold, "txn_id"), "pairs")]
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
