@@ -24,6 +24,14 @@ def test_steps_count_every_value_they_replace(spark, tmp_path):
     assert len(logs) == stock.log.count() + answers.log.count() and {"removal", "outlier", "imputation"} <= {r["class"] if "class" in r.asDict() else r[-1] for r in logs}
 
 
+def test_sales_stage_keeps_no_raw_copy_that_the_log_can_do_without(spark, tmp_path):
+    raw = sales_rows(spark, [{"sku": "A1", "sale_date": "1/2/2024"}, {"sku": " a1", "sale_date": "31/2/2024"}, {"sku": "b2", "sale_date": None}, {"sku": None}])
+    done = curate_sales(spark, raw, label_map(spark), TableStore(spark, str(tmp_path)))
+    assert not {"file_name", "line_no", "_date_raw"} & set(done.stage.columns)
+    assert {r._sku_raw for r in done.stage.collect()} == {None, " a1", "b2"}
+    assert counts(done.log, "sku") == [1] and counts(done.log, "sale_date") == [1]
+
+
 def test_years_are_no_outliers(spark, tmp_path):
     days = [{"sale_date": f"1/2/{2024 + i // 8}"} for i in range(9)] + [{"sale_date": "1/2/1999"}, {"sale_date": "1/2/2023"}] * 2
     clean = curate_sales(spark, sales_rows(spark, days), label_map(spark), TableStore(spark, str(tmp_path))).clean
