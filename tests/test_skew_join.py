@@ -30,6 +30,15 @@ def test_hot_keys_finds_only_keys_above_the_share(spark):
     assert hot_keys(facts.filter(F.lit(False)), "sku", 0.01) == []
 
 
+def test_hot_keys_groups_the_facts_once(spark, monkeypatch):
+    facts, plans = _facts(spark), []
+    frame = type(facts)
+    monkeypatch.setattr(frame, "collect", lambda self, collect=frame.collect: (
+        plans.append(self._jdf.queryExecution().optimizedPlan().toString()), collect(self))[1])
+    assert hot_keys(facts, "sku", 0.2) == ["HOT"]
+    assert sum(plan.count("Aggregate [sku") for plan in plans) == 1
+
+
 def test_split_join_equals_plain_left_join(spark):
     facts, dim = _facts(spark), _dim(spark)
     plain = facts.join(dim, "sku", "left").select("id", "sku", "category")
