@@ -19,3 +19,9 @@ def test_white_space_and_capitals(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_ws("t"), title_case(strip_ws("t"))).collect()
     assert [tuple(r) for r in rows] == [("Sin_informacion", "Sin_Informacion"), ("ENTREGADO", "Entregado"), ("", ""), ("", ""),
                                         ("a b", "A B"), ("élan vital", "Élan Vital")]
+
+
+def test_white_space_on_one_side_only(spark):
+    texts = ["a\u00a0", "\u3000a", "a\t", "\x85a b", "a", "é ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_ws("t")).collect()
+    assert [r[0] for r in rows] == ["a", "a", "a", "a b", "a", "é", None]
