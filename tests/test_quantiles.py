@@ -5,6 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from tests.compare import close
+from tidyledger.operators import quantiles
+from tidyledger.operators.profile import outlier_profile
 from tidyledger.operators.quantiles import exact_median, exact_quantiles
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -46,3 +48,19 @@ def test_global_median(spark):
 def test_no_values_give_null(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "v double")
     assert exact_quantiles(df, "v", [0.25, 0.5]).collect()[0].q == [None, None]
+
+
+def test_outliers_of_all_columns_are_counted_in_one_pass(spark, capsys):
+    df = spark.range(101).selectExpr("id a", "if(id = 0, 1e6, id % 5) b", "if(id < 5, null, 1.5D) same")
+    counted = outlier_profile(df)
+    assert [(r.position, r.column_name, r.outliers, r.outlier_pct) for r in counted.collect()] == [(0, "a", 0, 0.0), (1, "b", 1, 0.99)]
+    counted.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_settled_quantiles_are_not_searched_again(spark):
+    passes = "array(named_struct('lo', 2D, 'hi', 2D, 'before', 0L, 'count', 3L), named_struct('lo', 5D, 'hi', 6D, 'before', 3L, 'count', 2L)) _ranges"
+    state = spark.sql(f"select 5L _n, {passes}")
+    unsettled = spark.createDataFrame([(5.0,), (6.0,)], "_v double")
+    ranges = quantiles._narrow(unsettled, state, [0.25, 1.0], [], 16).first()["_ranges"]
+    assert sorted(map(tuple, ranges)) == [(2.0, 2.0, 0, 3), (6.0, 6.0, 4, 1)]
